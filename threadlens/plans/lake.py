@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens.operators import dictionaries as dicts
 from threadlens.session import shared_dir
@@ -27,8 +28,10 @@ class Lake:
 
     _open: dict = {}
 
+    BRONZE = ("bronze_stories", "bronze_comments")
+
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", bronze_paths: dict[str, list[str]] | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         if root is None:
@@ -36,6 +39,9 @@ class Lake:
             root = f"{shared_dir(spark)}/threadlens/{digest}"
         self.root = root.rstrip("/")
         self.fmt = fmt
+        # Bronze may span several locations, e.g. landed loads plus a streamed tail.
+        self.bronze_paths = {name: [table_path(self.source_dir, name)] for name in self.BRONZE}
+        self.bronze_paths.update(bronze_paths or {})
         self._built: set[str] = set()
         self._memo: dict = {}
 
@@ -55,6 +61,16 @@ class Lake:
 
     # -- storage ---------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
+        if name in self.bronze_paths:
+            from threadlens.schemas import BRONZE_COMMENTS, BRONZE_STORIES
+            schema = BRONZE_STORIES if name == "bronze_stories" else BRONZE_COMMENTS
+            parts = [table_scan(self.spark, p).select(*[F.col(f.name).cast(f.dataType)
+                                                        for f in schema.fields])
+                     for p in self.bronze_paths[name]]
+            out = parts[0]
+            for part in parts[1:]:
+                out = out.unionByName(part)
+            return out
         return table_scan(self.spark, table_path(self.source_dir, name))
 
     def path(self, layer: str, name: str) -> str:

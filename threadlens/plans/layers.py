@@ -8,9 +8,7 @@ columns of the kept Bronze copy for the documented feature columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from threadlens.operators import features, sentiment, silver, text
+from threadlens.operators import features, reports, sentiment, silver, text
 from threadlens.plans.lake import Lake
 
 
@@ -54,10 +52,49 @@ def keywords(lake: Lake) -> DataFrame:
 
 
 def keyword_counts(lake: Lake, min_len: int = 3) -> DataFrame:
-    return (keywords(lake).where(F.length("keyword") >= min_len)
-            .groupBy("keyword").agg(F.count(F.lit(1)).alias("count")))
+    return reports.keyword_counts(keywords(lake), min_len)
 
 
 def gold_keywords(lake: Lake, k: int = 50) -> DataFrame:
-    return lake.stored("gold", "keywords", lambda: keyword_counts(lake)
-                       .orderBy(F.col("count").desc(), F.col("keyword").asc()).limit(k))
+    return lake.stored("gold", "keywords", lambda: reports.top_keywords(keyword_counts(lake), k))
+
+
+def gazetteer(lake: Lake):
+    from threadlens.operators.entities import Gazetteer
+    return lake.memo("gazetteer", lambda: Gazetteer.from_table(lake.source("entity_phrases")))
+
+
+def items(lake: Lake) -> DataFrame:
+    """Every item id once (newest copy) from both Bronze tables."""
+    from threadlens.operators.threads import latest_items
+    return lake.stored("silver", "items", lambda: latest_items(
+        lake.source("bronze_stories"), lake.source("bronze_comments")))
+
+
+def resolved_comments(lake: Lake) -> DataFrame:
+    """Silver comment details with their root story and depth."""
+    from threadlens.operators.threads import resolve_story_id
+    return lake.stored("silver", "comment_threads", lambda: resolve_story_id(
+        comment_details(lake), items(lake)))
+
+
+def comment_sentences(lake: Lake) -> DataFrame:
+    return text.split_sentences(silver_comments(lake))
+
+
+def comment_mentions(lake: Lake) -> DataFrame:
+    """One row per entity mention of each labelled comment (nulls when none)."""
+    from threadlens.operators.entities import comment_entities
+    return lake.stored("silver", "comment_entities", lambda: comment_entities(
+        gold_comments_sentiment(lake), gazetteer(lake),
+        keep=("id", "author", "text_clean", "sentiment_result")))
+
+
+def gold_entities(lake: Lake) -> DataFrame:
+    from threadlens.operators.entities import entity_counts
+    return lake.stored("gold", "entities", lambda: entity_counts(comment_mentions(lake)))
+
+
+def sentiment_windows_backfill(lake: Lake) -> DataFrame:
+    return lake.stored("gold", "sentiment_windows_backfill", lambda: sentiment.window_counts(
+        gold_comments_sentiment(lake)))

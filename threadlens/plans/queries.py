@@ -1,24 +1,460 @@
 """One job per report or pipeline step, each taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the input tables as ``<name>.parquet``: Bronze stories and
-comments, topic records, ranking snapshots, labels and dictionaries. Jobs that
-store a table (Silver, Gold) overwrite it below the session's shared checkpoint
-folder and return what they read back.
+comments, topic records, ranking snapshots, sentiment labels and dictionaries.
+Jobs that store a table (Silver, Gold) overwrite it below the session's shared
+checkpoint folder and return what they read back; later jobs of the same
+application read the stored table instead of recomputing it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadlens.plans import layers
+from threadlens.functions.text import clean_html, extract_domain
+from threadlens.operators import entities, feed, features, models, reports, sentiment, silver, text
+from threadlens.operators import threads
+from threadlens.operators.bronze import encode_messages
+from threadlens.plans import layers, streams
 from threadlens.plans.lake import Lake
+from threadlens.schemas import GOLD_SCHEMAS
+from threadlens.sources import tables
+
+
+def _lake(spark: SparkSession, source_dir: str) -> Lake:
+    return Lake.open(spark, source_dir)
+
+
+def middle_load(bronze: DataFrame) -> int:
+    """The median load number of a Bronze table, a default cut for time travel."""
+    loads = bronze.select("_batch_id").distinct()
+    return int(loads.agg(F.percentile_approx("_batch_id", 0.5, 1_000_000)).first()[0])
+
+
+# -- Bronze, storage and ingest --------------------------------------------------------
+def ingest_bronze_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both topics into Bronze (one partition per micro-batch); the comment rows."""
+    return streams.streamed_bronze_comments(_lake(spark, source_dir))
+
+
+def encode_item_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed story items as ``stories`` topic records: decimal id key, JSON value."""
+    return encode_messages(_lake(spark, source_dir).source("bronze_stories"), "stories")
+
+
+def bronze_as_of(spark: SparkSession, source_dir: str, version: int | None = None) -> DataFrame:
+    """Bronze comments as they stood after load ``version`` (default: the middle load)."""
+    bronze = _lake(spark, source_dir).source("bronze_comments")
+    return tables.read_as_of(bronze, middle_load(bronze) if version is None else version)
+
+
+def ingest_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per load of Bronze stories: its number, time and row count."""
+    return tables.ingest_history(_lake(spark, source_dir).source("bronze_stories"))
+
+
+def layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of Bronze and Silver stories and comments."""
+    lake = _lake(spark, source_dir)
+    return tables.layer_counts(bronze_stories=lake.source("bronze_stories"),
+                               bronze_comments=lake.source("bronze_comments"),
+                               silver_stories=layers.silver_stories(lake),
+                               silver_comments=layers.silver_comments(lake))
+
+
+def stream_dedup_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each comment item of the comment topic once; the first copy wins across restarts."""
+    return streams.stream_dedup_items(_lake(spark, source_dir))
+
+
+def gold_read_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's read of the Gold domain table (empty with its schema if unwritten)."""
+    lake = _lake(spark, source_dir)
+    layers.gold_sentiment_by_domain(lake)
+    return tables.read_or_empty(spark, lake.path("gold", "sentiment_by_domain"),
+                                GOLD_SCHEMAS["sentiment_by_domain"])
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Topic records through Bronze and Silver to the six Gold tables; their row counts."""
+    from threadlens.plans.refresh import full_refresh as run
+    return run(spark, source_dir)
+
+
+# -- feed replay ---------------------------------------------------------------------------
+def feed_capture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the front-page poller: every captured item, where and under what story."""
+    lake = _lake(spark, source_dir)
+    return feed.feed_capture(lake.source("rank_snapshots"), layers.items(lake))
+
+
+def feed_stories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per snapshot, the story items among the first 100 ranked ids."""
+    lake = _lake(spark, source_dir)
+    return feed.feed_stories(lake.source("rank_snapshots"), layers.items(lake))
+
+
+def feed_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each story, its first 30 kids that are items."""
+    return feed.feed_comments(layers.items(_lake(spark, source_dir)))
+
+
+def lookup_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ranked id resolved to its item; unknown ids are skipped."""
+    lake = _lake(spark, source_dir)
+    return feed.lookup_items(lake.source("rank_snapshots"), layers.items(lake))
+
+
+def unseen_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per snapshot, the ranked stories no earlier snapshot ranked."""
+    lake = _lake(spark, source_dir)
+    return feed.unseen_items(lake.source("rank_snapshots"), layers.items(lake))
+
+
+# -- Silver -----------------------------------------------------------------------------------
+def silver_stories_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild Silver stories: one cleaned row per id with the link's domain."""
+    return layers.silver_stories(_lake(spark, source_dir))
+
+
+def silver_comments_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild Silver comments: live copies, one row per id, cleaned non-empty text."""
+    return layers.silver_comments(_lake(spark, source_dir))
+
+
+def silver_upsert_increment(spark: SparkSession, source_dir: str,
+                            version: int | None = None) -> DataFrame:
+    """Merge the Bronze loads after ``version`` into a stored Silver comments table."""
+    lake = _lake(spark, source_dir)
+    bronze = lake.source("bronze_comments")
+    version = middle_load(bronze) if version is None else version
+    path = lake.path("silver", f"comments_upsert_{version}")
+    tables.table_overwrite(silver.silver_comments(tables.read_as_of(bronze, version)), path)
+    current = tables.table_scan(spark, path)
+    merged = silver.upsert_comments(current, bronze.where(F.col("_batch_id") > version), bronze)
+    staged = lake.scratch("upsert")
+    tables.table_overwrite(merged, staged)
+    tables.table_overwrite(tables.table_scan(spark, staged), path)
+    return tables.table_scan(spark, path)
+
+
+def silver_comment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append-only Silver comments fed from Bronze as a stream, each id once."""
+    return streams.silver_comment_stream(_lake(spark, source_dir))
+
+
+def clean_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The HTML cleaning and domain rules applied to raw web pages."""
+    pages = _lake(spark, source_dir).source("pages")
+    return pages.select("page_id", clean_html("html").alias("text_clean"),
+                        extract_domain("url").alias("domain"))
+
+
+def story_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver stories with raw text, comment count and has-url / has-text flags."""
+    return layers.story_details(_lake(spark, source_dir))
+
+
+def comment_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver comments with raw text, word and character counts and status flags."""
+    return layers.comment_details(_lake(spark, source_dir)).select(
+        "id", "author", "parent", "text_raw", "text_clean", "word_count", "char_count",
+        "has_text", "has_replies", "is_deleted", "is_dead")
+
+
+def comment_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of each Silver comment from length, word variety and replies (0 to 1)."""
+    return layers.comment_details(_lake(spark, source_dir)).select(
+        "id", "author", "word_count", "distinct_words", "has_replies", "points", "quality_score")
+
+
+def high_quality_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments whose quality score is strictly above 0.9."""
+    return features.high_quality_comments(layers.comment_details(_lake(spark, source_dir)))
+
+
+def describe_stories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary statistics of Silver story score and comment count."""
+    return features.describe_columns(layers.silver_stories(_lake(spark, source_dir)),
+                                     {"score": "score", "comment_count": "descendants"})
+
+
+def describe_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary statistics of Silver comment word count and quality score."""
+    return features.describe_columns(layers.comment_details(_lake(spark, source_dir)),
+                                     {"word_count": "word_count", "quality_score": "quality_score"})
+
+
+# -- text pipeline -----------------------------------------------------------------------------
+def split_sentences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each Silver comment's cleaned text as ordered sentences."""
+    return layers.comment_sentences(_lake(spark, source_dir))
+
+
+def tokenize_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered tokens of each sentence, case kept."""
+    return text.tokenize(layers.comment_sentences(_lake(spark, source_dir)))
+
+
+def normalize_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lower-case, letters-only tokens; tokens left empty are dropped."""
+    return text.normalize_tokens(tokenize_comments(spark, source_dir))
+
+
+def remove_stopwords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised tokens that are not stop words, repeats kept."""
+    lake = _lake(spark, source_dir)
+    return text.remove_stopwords(normalize_tokens(spark, source_dir), lake.stop_words()).select(
+        "id", "sentence_pos", "token_pos", "normalized")
+
+
+def lemmatize_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each remaining token with its dictionary base form."""
+    lake = _lake(spark, source_dir)
+    return text.lemmatize(remove_stopwords(spark, source_dir), lake.lemmas())
+
+
+def extract_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each Silver comment's ordered keywords, repeats kept."""
+    return layers.keywords(_lake(spark, source_dir))
+
+
+def keyword_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occurrences of every keyword of at least three characters."""
+    return layers.keyword_counts(_lake(spark, source_dir))
+
+
+def gold_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 most frequent keywords, stored as the Gold keywords table."""
+    return layers.gold_keywords(_lake(spark, source_dir))
+
+
+def embed_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every token with its word vector (zeros for unknown words)."""
+    lake = _lake(spark, source_dir)
+    return text.embed_tokens(tokenize_comments(spark, source_dir), lake.source("word_vectors"))
+
+
+# -- sentiment ---------------------------------------------------------------------------------
+def gold_comments_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every Silver comment labelled pos, neg or neutral by the lexicon; stored in Gold."""
+    return layers.gold_comments_sentiment(_lake(spark, source_dir))
 
 
 def gold_sentiment_by_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which link domains draw the most positive direct discussion (top 20 by volume)."""
-    return layers.gold_sentiment_by_domain(Lake.open(spark, source_dir))
+    return layers.gold_sentiment_by_domain(_lake(spark, source_dir))
 
 
-def gold_comments_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every Silver comment labelled pos, neg or neutral by the sentiment lexicon."""
-    return layers.gold_comments_sentiment(Lake.open(spark, source_dir))
+def author_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label counts and positive share of every author with three or more comments."""
+    return sentiment.author_sentiment(layers.gold_comments_sentiment(_lake(spark, source_dir)))
+
+
+def author_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Authors ranked by rounded positive share, then volume, ranks up to 20."""
+    return sentiment.author_rank(author_sentiment(spark, source_dir))
+
+
+def sentiment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of comments per sentiment label."""
+    return sentiment.sentiment_distribution(
+        layers.gold_comments_sentiment(_lake(spark, source_dir)))
+
+
+def domains_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 15 busiest domains of the domain report."""
+    return reports.domains_by_volume(layers.gold_sentiment_by_domain(_lake(spark, source_dir)))
+
+
+def most_positive_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 most positive domains among the domain report's 20 busiest."""
+    return reports.most_positive_domains(
+        layers.gold_sentiment_by_domain(_lake(spark, source_dir)))
+
+
+def top_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 domains with the most Silver stories."""
+    return reports.top_domains(layers.silver_stories(_lake(spark, source_dir)))
+
+
+def story_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sentiment of each story's direct discussion, with title and domain."""
+    lake = _lake(spark, source_dir)
+    return sentiment.story_sentiment(layers.gold_comments_sentiment(lake),
+                                     layers.silver_stories(lake))
+
+
+def sentiment_windows_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batch 5-minute sentiment windows over every comment, late ones included."""
+    return layers.sentiment_windows_backfill(_lake(spark, source_dir))
+
+
+def sentiment_real_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed 5-minute sentiment windows, each appended once when closed."""
+    return streams.sentiment_real_time(_lake(spark, source_dir))
+
+
+def keywords_real_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed keyword counts in 10-minute windows sliding by 2 minutes."""
+    return streams.keywords_real_time(_lake(spark, source_dir))
+
+
+def sentiment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overall totals and shares across the closed sentiment windows."""
+    return reports.sentiment_totals(sentiment_real_time(spark, source_dir))
+
+
+def sentiment_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive ratio of each closed sentiment window, in window order."""
+    return reports.sentiment_timeline(sentiment_real_time(spark, source_dir))
+
+
+def trending_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 20 keywords of every sliding keyword window."""
+    return reports.trending_keywords(keywords_real_time(spark, source_dir))
+
+
+# -- entities ----------------------------------------------------------------------------------
+def tag_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """B-/I-/O gazetteer tag of every token."""
+    lake = _lake(spark, source_dir)
+    return entities.tag_entities(layers.comment_sentences(lake), layers.gazetteer(lake))
+
+
+def chunk_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entity mentions as spans with their text and type."""
+    lake = _lake(spark, source_dir)
+    return entities.chunk_entities(layers.comment_sentences(lake), layers.gazetteer(lake))
+
+
+def comment_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per mention in each Silver comment; one row of nulls when none."""
+    return layers.comment_mentions(_lake(spark, source_dir)).select(
+        "id", "author", "text_clean", "entity_text", "entity_type")
+
+
+def gold_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mentions per entity text and type, stored as the Gold entities table."""
+    return layers.gold_entities(_lake(spark, source_dir))
+
+
+def entity_type_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total mentions per entity type."""
+    return reports.entity_type_totals(layers.gold_entities(_lake(spark, source_dir)))
+
+
+def top_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 most mentioned entities."""
+    return reports.top_entities(layers.gold_entities(_lake(spark, source_dir)))
+
+
+def top_entities_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 15 most mentioned people, organisations and products."""
+    return reports.top_entities_by_type(layers.comment_mentions(_lake(spark, source_dir)))
+
+
+def entity_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mentions of each entity split by the sentiment label of their comment."""
+    return entities.entity_sentiment(layers.comment_mentions(_lake(spark, source_dir)))
+
+
+# -- threads -----------------------------------------------------------------------------------
+def resolve_story_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Root story and depth of every Silver comment."""
+    return layers.resolved_comments(_lake(spark, source_dir)).select("id", "story_id", "depth")
+
+
+def thread_descendants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Direct and whole-thread comment counts of every story, beside ``descendants``."""
+    lake = _lake(spark, source_dir)
+    return threads.thread_descendants(layers.silver_stories(lake), layers.resolved_comments(lake))
+
+
+def story_comment_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comment count, average words and average quality per root story."""
+    return threads.story_comment_stats(layers.resolved_comments(_lake(spark, source_dir)))
+
+
+def stories_with_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every Silver story with its comment statistics (nulls without comments)."""
+    lake = _lake(spark, source_dir)
+    return threads.stories_with_stats(layers.silver_stories(lake),
+                                      threads.story_comment_stats(layers.resolved_comments(lake)))
+
+
+def top_story_discussions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 highest-scored discussions by title and score, with count and quality."""
+    lake = _lake(spark, source_dir)
+    return threads.top_story_discussions(layers.silver_stories(lake),
+                                         layers.resolved_comments(lake))
+
+
+def top_stories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 highest-scored Silver stories."""
+    return reports.top_stories(layers.silver_stories(_lake(spark, source_dir)))
+
+
+def active_authors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 authors with the most Silver comments."""
+    return reports.active_authors(layers.silver_comments(_lake(spark, source_dir)))
+
+
+# -- distributions -----------------------------------------------------------------------------
+def quality_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty equal-width bins of the comment quality score."""
+    return reports.quality_histogram(layers.comment_details(_lake(spark, source_dir)))
+
+
+def quality_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaussian kernel density of the comment quality score on 200 points."""
+    return reports.quality_density(layers.comment_details(_lake(spark, source_dir)))
+
+
+# -- trained models ------------------------------------------------------------------------------
+def learn_word_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word vectors of length 100 fitted on the keyword sequences of Silver comments."""
+    lake = _lake(spark, source_dir)
+    seqs = layers.silver_comments(lake).select(
+        text.keyword_array(F.col("text_clean"), lake.stop_words(), lake.lemmas()).alias("keywords"))
+    return models.learn_word_vectors(seqs)
+
+
+def embed_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One TF-IDF vector per Silver comment, the classifier's input."""
+    return models.embed_comments(layers.silver_comments(_lake(spark, source_dir)))
+
+
+def train_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A classifier trained on the hand labels (ids not divisible by 5), for every comment."""
+    lake = _lake(spark, source_dir)
+    comments = layers.silver_comments(lake)
+    labelled = comments.join(lake.source("sentiment_labels"), "id").where(F.col("id") % 5 != 0)
+    if labelled.limit(1).count() == 0:
+        # Nothing to learn from: every comment gets the uninformative label.
+        return comments.select("id", F.lit("neutral").alias("sentiment_result"))
+    model = models.train_sentiment_classifier(labelled)
+    return models.classify_sentiment(model, comments)
+
+
+def train_entity_tagger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A token tagger trained on gazetteer tags (ids not divisible by 5), for every token."""
+    lake = _lake(spark, source_dir)
+    rows = models.token_features(layers.comment_sentences(lake), lake.source("word_vectors"),
+                                 layers.gazetteer(lake))
+    rows = lake.stored("silver", "token_features", lambda: rows)
+    train = rows.where(F.col("id") % 5 != 0)
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: every token is tagged outside any entity.
+        return rows.select("id", "sentence_pos", "token_pos", F.lit("O").alias("tag"))
+    model = models.train_entity_tagger(train)
+    return models.apply_tagger(model, rows)
+
+
+def fit_text_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the keyword, lexicon and TF-IDF stages once; apply them to the comment stream."""
+    lake = _lake(spark, source_dir)
+    pipeline = models.text_pipeline(lake.stop_words(), lake.lemmas(), lake.polarity())
+    model = pipeline.fit(layers.silver_comments(lake))
+    return streams.model_on_stream(lake, model)
