@@ -330,3 +330,54 @@ FROM grid g CROSS JOIN st CROSS JOIN quality_scored q
 WHERE st.n >= 2 AND st.sd > 0
 GROUP BY g.point, st.lo, st.hi, st.n, st.sd""",
 }
+
+
+# The Silver comment stream keeps the first live copy of each id, not the newest.
+SILVER_STREAM_CTE = f"""
+silver_comments AS (
+  SELECT id, author, parent, text_clean, "timestamp", _ingested_at FROM (
+    SELECT id, "by" AS author, parent, {_clean('text')} AS text_clean, "timestamp", _ingested_at
+    FROM bronze_comments
+    WHERE id IS NOT NULL AND NOT coalesce(deleted, false) AND NOT coalesce(dead, false)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _batch_id ASC, _kafka_offset ASC) = 1
+  ) WHERE length(text_clean) > 0
+)"""
+
+# Windows close once the watermark (latest event time less 10 minutes) passes their end.
+REAL_TIME_SENTIMENT = _with(SILVER_STREAM_CTE, SC) + f"""
+, timed AS (SELECT *, epoch(strptime("timestamp", '%Y-%m-%d %H:%M:%S')) AS t FROM scored)
+SELECT to_timestamp(b * 300) AS window_start, to_timestamp(b * 300 + 300) AS window_end,
+       count(*) AS total_comments,
+       count(*) FILTER (WHERE sentiment_result = 'pos') AS positive_count,
+       count(*) FILTER (WHERE sentiment_result = 'neg') AS negative_count,
+       {_share("count(*) FILTER (WHERE sentiment_result = 'pos')", "count(*)")} AS positive_ratio
+FROM (SELECT *, CAST(floor(t / 300) AS BIGINT) AS b FROM timed)
+GROUP BY b HAVING b * 300 + 300 <= (SELECT max(t) FROM timed) - 600"""
+
+REAL_TIME_KEYWORDS = _with(SILVER_STREAM_CTE, K) + """
+, occ AS (SELECT keyword, CAST(floor(epoch(strptime("timestamp", '%Y-%m-%d %H:%M:%S')) / 120) AS BIGINT) AS s
+          FROM keywords),
+spread AS (SELECT keyword, s - unnest([0, 1, 2, 3, 4]) AS w FROM occ)
+SELECT to_timestamp(w * 120) AS window_start, to_timestamp(w * 120 + 600) AS window_end,
+       keyword, count(*) AS count
+FROM spread GROUP BY w, keyword"""
+
+ORACLE_SQL.update({
+    "silver_comment_stream": _with(SILVER_STREAM_CTE) + "SELECT * FROM silver_comments",
+    "sentiment_real_time": REAL_TIME_SENTIMENT,
+    "sentiment_timeline": "SELECT window_start, positive_ratio FROM (" + REAL_TIME_SENTIMENT + ")",
+    "sentiment_totals": "SELECT CAST(sum(total_comments) AS BIGINT) AS total, "
+                        "CAST(sum(positive_count) AS BIGINT) AS positive, "
+                        "CAST(sum(negative_count) AS BIGINT) AS negative, "
+                        f"CASE WHEN sum(total_comments) = 0 THEN 0.0 ELSE "
+                        f"{_share('sum(positive_count)', 'sum(total_comments)', 1)} END AS positive_pct, "
+                        f"CASE WHEN sum(total_comments) = 0 THEN 0.0 ELSE "
+                        f"{_share('sum(negative_count)', 'sum(total_comments)', 1)} END AS negative_pct "
+                        "FROM (" + REAL_TIME_SENTIMENT + ")",
+    "keywords_real_time": REAL_TIME_KEYWORDS,
+    "trending_keywords": """
+SELECT window_start, CAST(rank AS INTEGER) AS rank, keyword, count FROM (
+  SELECT window_start, keyword, count,
+         row_number() OVER (PARTITION BY window_start ORDER BY count DESC, keyword ASC) AS rank
+  FROM (""" + REAL_TIME_KEYWORDS + ")) WHERE rank <= 20",
+})

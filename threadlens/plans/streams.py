@@ -7,6 +7,7 @@ resumes from where the last run stopped instead of starting over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from threadlens.schemas import BRONZE_COMMENTS, SILVER_COMMENTS
 from threadlens.sources.streams import table_stream, topic_stream
@@ -46,15 +47,15 @@ def silver_comment_stream(lake: Lake) -> DataFrame:
     bronze = sources[0]
     for other in sources[1:]:
         bronze = bronze.unionByName(other)
-    out = silver.silver_comment_stream(bronze)
-    run_to_end(windows.stream_append_sink(out, path, _checkpoint(lake, "silver_comments"),
-                                          once=True))
-    return lake.spark.read.schema(SILVER_COMMENTS).parquet(path)
+    run_to_end(silver.silver_comment_stream(bronze, path, _checkpoint(lake, "silver_comments"),
+                                            once=True))
+    return lake.spark.read.parquet(path).select(*silver.SILVER_COLUMNS)
 
 
 def _silver_source(lake: Lake) -> DataFrame:
     silver_comment_stream(lake)
-    return table_stream(lake.spark, lake.path("stream", "silver_comments"), SILVER_COMMENTS)
+    schema = StructType(SILVER_COMMENTS.fields + [StructField("_epoch", LongType())])
+    return table_stream(lake.spark, lake.path("stream", "silver_comments"), schema).drop("_epoch")
 
 
 def sentiment_real_time(lake: Lake) -> DataFrame:
@@ -80,10 +81,9 @@ def stream_dedup_items(lake: Lake) -> DataFrame:
     path = lake.path("stream", "comment_items")
     messages = topic_stream(lake.spark, table_path(lake.source_dir, "comment_messages"),
                             "comments", fmt="parquet")
-    out = silver.item_dedup_stream(messages)
-    run_to_end(windows.stream_append_sink(out, path, _checkpoint(lake, "comment_items"),
-                                          once=True))
-    return lake.spark.read.parquet(path)
+    run_to_end(silver.item_dedup_stream(messages, path, _checkpoint(lake, "comment_items"),
+                                        once=True))
+    return lake.spark.read.parquet(path).select(*silver.ITEM_COLUMNS)
 
 
 def model_on_stream(lake: Lake, model, name: str = "text_model") -> DataFrame:

@@ -1,53 +1,82 @@
 """Emit each key once from a stream: the first copy wins, across restarts.
 
-A custom stateful operator (``applyInPandasWithState``): per key, the state holds
-the event time of the copy already emitted. Within a micro-batch the earliest
-copy by the given order is chosen, so the result does not depend on how the
-batch was split into tasks. State expires once the watermark passes the emitted
-copy's time plus the horizon.
+Every micro-batch is handled by plain DataFrame operations (``foreachBatch``):
+
+1. within the batch, each key's first copy by the given order is chosen with a
+   ranking window (Spark limits each key to one candidate before the shuffle);
+2. keys already emitted are removed with an anti-join against a seen-keys table
+   kept next to the stream's checkpoint; only its partitions within the horizon
+   of the batch's event times are read, so older state is dropped from use;
+3. the batch's seen keys and output rows are written as the partition of that
+   micro-batch with dynamic overwrite, so a retried batch replaces its own rows.
+
+Everything stays inside the JVM; no Python runs per key or per row.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-STATE_SCHEMA = StructType([StructField("first_ms", LongType())])
+from threadlens.operators.silver import dedup_by_id
+from threadlens.streaming.runner import path_exists, start
 
+EPOCH = "_epoch"
+DAY = "_day"
 
-def _horizon_ms(horizon: str) -> int:
+
+def _horizon_seconds(horizon: str) -> int:
     amount, unit = horizon.split()
     seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * seconds * 1000)
+    return int(float(amount) * seconds)
 
 
-def first_copies(stream: DataFrame, key: str, order: list[str], event_time: str,
-                 horizon: str = "48 hours") -> DataFrame:
-    """First copy of every ``key`` (by ``order``) with a state horizon on ``event_time``."""
-    schema = stream.schema
-    columns = schema.fieldNames()
-    horizon_ms = _horizon_ms(horizon)
+def new_first_copies(batch: DataFrame, seen: DataFrame | None, epoch: int, key: str,
+                     order: list, event_time: str, horizon: str) -> DataFrame:
+    """The batch's first copy of each key that no earlier micro-batch emitted."""
+    first = dedup_by_id(batch, order=order, key=key)
+    if seen is None:
+        return first
+    bounds = batch.agg(F.max(event_time).alias("hi")).first()
+    if bounds["hi"] is None:
+        return first
+    cutoff = F.lit(bounds["hi"]) - F.expr(f"INTERVAL {_horizon_seconds(horizon)} SECONDS")
+    recent = seen.where((F.col(EPOCH) < epoch)
+                        & (F.col(DAY) >= F.to_date(cutoff))
+                        & (F.col("_seen_at") >= cutoff)).select(key)
+    return first.join(recent, key, "left_anti")
 
-    def first(key_value, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        frame = pd.concat(list(batches), ignore_index=True)
-        if frame.empty:
+
+def first_copy_sink(stream: DataFrame, key: str, order: Callable[[], list], event_time: str,
+                    output_path: str, checkpoint: str, horizon: str = "48 hours",
+                    finish: Callable[[DataFrame], DataFrame] | None = None,
+                    once: bool = False, fmt: str = "parquet") -> StreamingQuery:
+    """Start a stream that appends each key's first copy once to ``output_path``.
+
+    ``finish`` shapes the emitted rows (it may also drop some, such as rows whose
+    cleaned text is empty; their keys still count as seen). The seen-keys table
+    lives at ``<checkpoint>/seen``, partitioned by event day and micro-batch.
+    """
+    spark: SparkSession = stream.sparkSession
+    seen_path = f"{checkpoint}/seen"
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
             return
-        frame = frame.sort_values(order, kind="mergesort", na_position="last")
-        row = frame.iloc[[0]][columns]
-        first_ms = int(pd.Timestamp(row[event_time].iloc[0]).value // 1_000_000)
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(max(first_ms + horizon_ms, state.getCurrentWatermarkMs() + 1))
-        yield row
-
-    return (stream.withWatermark(event_time, horizon).groupBy(key)
-            .applyInPandasWithState(first, schema, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+        seen = spark.read.parquet(seen_path) if path_exists(spark, seen_path) else None
+        fresh = new_first_copies(batch, seen, epoch, key, order(), event_time, horizon).persist()
+        try:
+            (fresh.select(key, F.col(event_time).alias("_seen_at"),
+                          F.to_date(event_time).alias(DAY), F.lit(epoch).alias(EPOCH))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(DAY, EPOCH).parquet(seen_path))
+            rows = finish(fresh) if finish else fresh
+            (rows.withColumn(EPOCH, F.lit(epoch)).write.format(fmt).mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).save(output_path))
+        finally:
+            fresh.unpersist()
+
+    return start(stream.writeStream.foreachBatch(write_batch), checkpoint, once=once)
