@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (IDF, HashingTF, IndexToString, StringIndexer, VectorAssembler,
-                                Word2Vec)
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import tokens
@@ -53,7 +52,7 @@ def embed_comments(comments: DataFrame, num_features: int = 1 << 14) -> DataFram
 
 
 def train_sentiment_classifier(labelled: DataFrame, num_features: int = 1 << 16,
-                               reg: float = 0.01, max_iter: int = 100, seed: int = 42
+                               reg: float = 0.01, max_iter: int = 30, seed: int = 42
                                ) -> PipelineModel:
     """Fit TF-IDF plus multinomial logistic regression on ``text_clean``/``label`` rows."""
     indexer = StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc")
@@ -86,52 +85,64 @@ def classify_sentiment(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 
 # -- token tagger -----------------------------------------------------------------------
-def token_features(sentence_rows: DataFrame, vectors: DataFrame, gazetteer=None) -> DataFrame:
-    """Per token: identity, neighbours and shape as hashed strings, plus its word vector.
-
-    Neighbours come from the sentence's own token array, so no window or shuffle
-    is needed; the vector table is a small dictionary joined by broadcast. With a
-    gazetteer, the gazetteer tag of each token is added as ``tag``.
+def token_features(sentence_rows: DataFrame, vectors: DataFrame | None = None,
+                   gazetteer=None) -> DataFrame:
+    """Per token: identity, neighbours and shape as feature strings.
+
+    Neighbours come from shifted copies of the sentence's own token array, zipped
+    before exploding, so no window or shuffle is needed and each output row holds
+    only its own token. With ``vectors`` each token's word vector is attached
+    (a small dictionary joined by broadcast); with a gazetteer, the gazetteer tag
+    of each token is added as ``tag``.
     """
     from threadlens.operators.entities import let, tags
     from threadlens.operators.text import embed_tokens
-    tk = tokens("sentence")
-    rows = sentence_rows.select("id", "sentence_pos", tk.alias("_tk"))
-    if gazetteer is not None:
-        rows = rows.withColumn("_tags", let(F.col("_tk"), lambda tk: tags(tk, gazetteer)))
-    rows = rows.select("id", "sentence_pos", "_tk", *(["_tags"] if gazetteer is not None else []),
-                       F.posexplode("_tk").alias("token_pos", "token"))
-    if gazetteer is not None:
-        rows = rows.withColumn("tag", F.get(F.col("_tags"), F.col("token_pos")))
+
+    def zipped(tk: Column) -> Column:
+        none = F.array(F.lit(None).cast("string"))
+        n = F.size(tk)
+        prev = F.concat(none, F.slice(tk, 1, F.greatest(n - 1, F.lit(0))))
+        nxt = F.concat(F.slice(tk, 2, F.greatest(n - 1, F.lit(0))), none)
+        parts = [tk.alias("token"), prev.alias("prev"), nxt.alias("next")]
+        if gazetteer is not None:
+            parts.append(tags(tk, gazetteer).alias("tag"))
+        return F.arrays_zip(*parts)
+
+    rows = sentence_rows.select("id", "sentence_pos", F.posexplode(
+        let(tokens("sentence"), zipped)).alias("token_pos", "_z"))
 
     def shape(c):
         return F.when(c.isNull(), F.lit("none")).when(c.rlike(r"^\p{Lu}"), F.lit("cap")) \
             .when(c.rlike(r"^\p{Ll}"), F.lit("low")).otherwise(F.lit("other"))
-    prev = F.get(F.col("_tk"), F.col("token_pos") - 1)
-    nxt = F.get(F.col("_tk"), F.col("token_pos") + 1)
+    tok, prev, nxt = F.col("_z.token"), F.col("_z.prev"), F.col("_z.next")
     feats = F.array(
-        F.concat(F.lit("w="), F.col("token")), F.concat(F.lit("p="), F.coalesce(prev, F.lit("^"))),
+        F.concat(F.lit("w="), tok), F.concat(F.lit("p="), F.coalesce(prev, F.lit("^"))),
         F.concat(F.lit("n="), F.coalesce(nxt, F.lit("$"))),
-        F.concat(F.lit("pw="), F.coalesce(prev, F.lit("^")), F.lit("|"), F.col("token")),
-        F.concat(F.lit("wn="), F.col("token"), F.lit("|"), F.coalesce(nxt, F.lit("$"))),
-        F.concat(F.lit("s="), shape(F.col("token"))), F.concat(F.lit("ps="), shape(prev)),
+        F.concat(F.lit("pw="), F.coalesce(prev, F.lit("^")), F.lit("|"), tok),
+        F.concat(F.lit("wn="), tok, F.lit("|"), F.coalesce(nxt, F.lit("$"))),
+        F.concat(F.lit("s="), shape(tok)), F.concat(F.lit("ps="), shape(prev)),
         F.concat(F.lit("ns="), shape(nxt)))
-    rows = rows.select("id", "sentence_pos", "token_pos", "token",
-                       *(["tag"] if gazetteer is not None else []), feats.alias("_feats"))
-    return embed_tokens(rows, vectors).withColumn("_vec", array_to_vector("vector"))
+    extra = [F.col("_z.tag").alias("tag")] if gazetteer is not None else []
+    rows = rows.select("id", "sentence_pos", "token_pos", tok.alias("token"), *extra,
+                       feats.alias("_feats"))
+    return embed_tokens(rows, vectors) if vectors is not None else rows
 
 
-def train_entity_tagger(train_rows: DataFrame, num_features: int = 1 << 18, reg: float = 0.001,
-                        max_iter: int = 100) -> PipelineModel:
-    """Fit a token tagger on rows of :func:`token_features` with a ``tag`` column."""
-    stages = [HashingTF(inputCol="_feats", outputCol="_h", numFeatures=num_features),
-              VectorAssembler(inputCols=["_h", "_vec"], outputCol="_x"),
+def train_entity_tagger(train_rows: DataFrame, num_features: int = 1 << 18,
+                        smoothing: float = 0.1) -> PipelineModel:
+    """Fit a multinomial Naive Bayes token tagger on rows of :func:`token_features`.
+
+    Features are binary hashed indicators of the token's identity, its
+    neighbours and their shapes (case kept, so a lower-case phrase is not an
+    entity). Naive Bayes needs one aggregation pass over the training tokens, so
+    its cost grows linearly with them.
+    """
+    stages = [HashingTF(inputCol="_feats", outputCol="_x", numFeatures=num_features, binary=True),
               StringIndexer(inputCol="tag", outputCol="_y", stringOrderType="alphabetAsc"),
-              LogisticRegression(featuresCol="_x", labelCol="_y", predictionCol="_p",
-                                 probabilityCol="_prob", rawPredictionCol="_raw", regParam=reg,
-                                 maxIter=max_iter, family="multinomial")]
+              NaiveBayes(featuresCol="_x", labelCol="_y", predictionCol="_p",
+                         probabilityCol="_prob", rawPredictionCol="_raw", smoothing=smoothing)]
     fitted = Pipeline(stages=stages).fit(train_rows)
-    return PipelineModel(stages=[fitted, _Labeller(fitted.stages[2].labels)])
+    return PipelineModel(stages=[fitted, _Labeller(fitted.stages[1].labels)])
 
 
 def apply_tagger(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -441,8 +441,7 @@ def train_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFram
 def train_entity_tagger(spark: SparkSession, source_dir: str) -> DataFrame:
     """A token tagger trained on gazetteer tags (ids not divisible by 5), for every token."""
     lake = _lake(spark, source_dir)
-    rows = models.token_features(layers.comment_sentences(lake), lake.source("word_vectors"),
-                                 layers.gazetteer(lake))
+    rows = models.token_features(layers.comment_sentences(lake), gazetteer=layers.gazetteer(lake))
     rows = lake.stored("silver", "token_features", lambda: rows)
     train = rows.where(F.col("id") % 5 != 0)
     if train.limit(1).count() == 0:
