@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over sf0.01."""
+"""Every job with reference SQL returns DuckDB's rows, on sf0.01 and on the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -7,15 +7,18 @@ import pytest
 from threadlens.plans import queries
 from threadlens.plans.oracle import ORACLE_SQL
 from tests.compare import assert_same_rows, duckdb_frame
+from tests.conftest import data_dir
 
 # Jobs whose floating results are sums in a different order get a looser tolerance.
 TOLERANCE = {"quality_density": 1e-6, "describe_comments": 1e-9, "describe_stories": 1e-9}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    actual = getattr(queries, name)(spark, sf001).toPandas()
-    expected = duckdb_frame(sf001, ORACLE_SQL[name])
+def test_matches_reference_sql(spark, name, folder):
+    source = data_dir(folder)
+    actual = getattr(queries, name)(spark, source).toPandas()
+    expected = duckdb_frame(source, ORACLE_SQL[name])
     if name == "quality_histogram":
         # A score within 1e-9 of an inner edge may fall in either neighbour.
         assert actual["count"].sum() == expected["count"].sum()

@@ -9,14 +9,28 @@ from threadlens.functions.text import clean_html, extract_domain
 
 
 
-def latest_first() -> list:
+# Content columns that settle copies tied on offset and load number, so a rerun
+# keeps the same copy. Strings and numbers ascending with nulls last, then the
+# copy with more replies.
+TIE_BREAK_COLUMNS = ("by", "title", "url", "text", "time", "parent", "score", "descendants")
+
+
+def tie_breakers(columns) -> list:
+    present = set(columns)
+    out = [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS if c in present]
+    if "kids" in present:
+        out.append(F.coalesce(F.size("kids"), F.lit(-1)).desc())
+    return out
+
+
+def latest_first(columns=()) -> list:
     """Newest copy first: greatest offset, then greatest load number."""
-    return [F.col("_kafka_offset").desc(), F.col("_batch_id").desc()]
+    return [F.col("_kafka_offset").desc(), F.col("_batch_id").desc(), *tie_breakers(columns)]
 
 
-def earliest_first() -> list:
+def earliest_first(columns=()) -> list:
     """Oldest copy first: lowest load number, then lowest offset."""
-    return [F.col("_batch_id").asc(), F.col("_kafka_offset").asc()]
+    return [F.col("_batch_id").asc(), F.col("_kafka_offset").asc(), *tie_breakers(columns)]
 
 
 def valid_ids(df: DataFrame) -> DataFrame:
@@ -36,7 +50,7 @@ def dedup_by_id(df: DataFrame, order=None, key: str = "id") -> DataFrame:
     ``row_number() == 1`` lets Spark run a partial group limit before the shuffle,
     so only one candidate per key and map task crosses the network.
     """
-    window = Window.partitionBy(key).orderBy(*(order or latest_first()))
+    window = Window.partitionBy(key).orderBy(*(order or latest_first(df.columns)))
     return (df.withColumn("_rank", F.row_number().over(window))
             .where(F.col("_rank") == 1).drop("_rank"))
 
@@ -78,7 +92,7 @@ def silver_comments(bronze: DataFrame, keep_raw: bool = False,
 
 def first_live_copies(bronze: DataFrame) -> DataFrame:
     """Like :func:`silver_comments`, but the earliest live copy of each id wins."""
-    kept = dedup_by_id(live_comments(valid_ids(bronze)), order=earliest_first())
+    kept = dedup_by_id(live_comments(valid_ids(bronze)), order=earliest_first(bronze.columns))
     return non_empty_text(kept.select(
         "id", F.col("by").alias("author"), "parent", clean_html("text").alias("text_clean"),
         "timestamp", "_ingested_at"))

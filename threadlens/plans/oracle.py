@@ -19,6 +19,15 @@ def _clean(x: str) -> str:
     return f"coalesce(trim({out}, ' '), '')"
 
 
+# Copies tied on offset and load number are settled by content, as in the jobs.
+STORY_TIES = ('"by" ASC NULLS LAST, title ASC NULLS LAST, url ASC NULLS LAST, text ASC NULLS LAST, '
+              '"time" ASC NULLS LAST, score ASC NULLS LAST, descendants ASC NULLS LAST, '
+              'coalesce(len(kids), -1) DESC')
+COMMENT_TIES = ('"by" ASC NULLS LAST, text ASC NULLS LAST, "time" ASC NULLS LAST, '
+                'parent ASC NULLS LAST, coalesce(len(kids), -1) DESC')
+ITEM_TIES = ('"by" ASC NULLS LAST, "time" ASC NULLS LAST, parent ASC NULLS LAST, '
+             'coalesce(len(kids), -1) DESC')
+
 TOKEN = r"'[\p{L}\p{N}]+(?:[''-][\p{L}\p{N}]+)*'"
 DOMAIN = r"'https?://(?:www\.)?([^/]+)'"
 
@@ -28,7 +37,8 @@ silver_stories_all AS (
          descendants, {_clean('text')} AS text_clean, "timestamp", _ingested_at,
          text AS text_raw, type, kids
   FROM bronze_stories WHERE id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _kafka_offset DESC, _batch_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _kafka_offset DESC, _batch_id DESC,
+                             {STORY_TIES}) = 1
 ),
 silver_stories AS (
   SELECT id, author, title, url, domain, score, descendants, text_clean, "timestamp", _ingested_at
@@ -42,7 +52,8 @@ silver_comments_all AS (
            text AS text_raw, kids, deleted, dead
     FROM bronze_comments
     WHERE id IS NOT NULL AND NOT coalesce(deleted, false) AND NOT coalesce(dead, false)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _kafka_offset DESC, _batch_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _kafka_offset DESC, _batch_id DESC,
+                               {COMMENT_TIES}) = 1
   ) WHERE length(text_clean) > 0
 ),
 silver_comments AS (
@@ -82,7 +93,7 @@ quality AS (
 ),
 quality_scored AS (SELECT *, CAST(points AS DOUBLE) / 1000 AS quality_score FROM quality)"""
 
-ITEMS_CTE = """
+ITEMS_CTE = f"""
 items AS (
   SELECT id, source, parent, type, "by", "time", kids FROM (
     SELECT id, 'story' AS source, CAST(NULL AS BIGINT) AS parent, type, "by", "time", kids,
@@ -90,7 +101,8 @@ items AS (
     UNION ALL
     SELECT id, 'comment', parent, type, "by", "time", kids, _kafka_offset, _batch_id
     FROM bronze_comments WHERE id IS NOT NULL)
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _kafka_offset DESC, _batch_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _kafka_offset DESC, _batch_id DESC,
+                             {ITEM_TIES}) = 1
 )"""
 
 RESOLVED_CTE = """
@@ -175,7 +187,7 @@ SELECT to_timestamp(b * 300) AS window_start, to_timestamp(b * 300 + 300) AS win
        count(*) FILTER (WHERE sentiment_result = 'neg') AS negative_count,
        {_share("count(*) FILTER (WHERE sentiment_result = 'pos')", "count(*)")} AS positive_ratio
 FROM (SELECT *, CAST(floor(epoch(strptime("timestamp", '%Y-%m-%d %H:%M:%S')) / 300) AS BIGINT) AS b
-      FROM scored)
+      FROM scored WHERE "timestamp" IS NOT NULL)
 GROUP BY b"""
 
 ORACLE_SQL: dict[str, str] = {
@@ -339,13 +351,15 @@ silver_comments AS (
     SELECT id, "by" AS author, parent, {_clean('text')} AS text_clean, "timestamp", _ingested_at
     FROM bronze_comments
     WHERE id IS NOT NULL AND NOT coalesce(deleted, false) AND NOT coalesce(dead, false)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _batch_id ASC, _kafka_offset ASC) = 1
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _batch_id ASC, _kafka_offset ASC,
+                               {COMMENT_TIES}) = 1
   ) WHERE length(text_clean) > 0
 )"""
 
 # Windows close once the watermark (latest event time less 10 minutes) passes their end.
 REAL_TIME_SENTIMENT = _with(SILVER_STREAM_CTE, SC) + f"""
-, timed AS (SELECT *, epoch(strptime("timestamp", '%Y-%m-%d %H:%M:%S')) AS t FROM scored)
+, timed AS (SELECT *, epoch(strptime("timestamp", '%Y-%m-%d %H:%M:%S')) AS t FROM scored
+           WHERE "timestamp" IS NOT NULL)
 SELECT to_timestamp(b * 300) AS window_start, to_timestamp(b * 300 + 300) AS window_end,
        count(*) AS total_comments,
        count(*) FILTER (WHERE sentiment_result = 'pos') AS positive_count,
@@ -356,7 +370,7 @@ GROUP BY b HAVING b * 300 + 300 <= (SELECT max(t) FROM timed) - 600"""
 
 REAL_TIME_KEYWORDS = _with(SILVER_STREAM_CTE, K) + """
 , occ AS (SELECT keyword, CAST(floor(epoch(strptime("timestamp", '%Y-%m-%d %H:%M:%S')) / 120) AS BIGINT) AS s
-          FROM keywords),
+          FROM keywords WHERE "timestamp" IS NOT NULL),
 spread AS (SELECT keyword, s - unnest([0, 1, 2, 3, 4]) AS w FROM occ)
 SELECT to_timestamp(w * 120) AS window_start, to_timestamp(w * 120 + 600) AS window_end,
        keyword, count(*) AS count

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.functions.text import clean_html
 from threadlens.operators.bronze import parse_comments
-from threadlens.operators.silver import earliest_first, live_comments, valid_ids
+from threadlens.operators.silver import earliest_first, live_comments, tie_breakers, valid_ids
 from threadlens.streaming.dedup import first_copy_sink
 
 SILVER_COLUMNS = ["id", "author", "parent", "text_clean", "timestamp", "_ingested_at"]
@@ -31,12 +31,14 @@ def silver_comment_stream(bronze: DataFrame, output_path: str, checkpoint: str,
     An id whose first live copy cleans to '' is never emitted.
     """
     live = live_comments(valid_ids(bronze))
-    return first_copy_sink(live, "id", earliest_first, "_ingested_at", output_path, checkpoint,
+    return first_copy_sink(live, "id", lambda: earliest_first(live.columns), "_ingested_at",
+                           output_path, checkpoint,
                            horizon, finish=_silver_rows, once=once)
 
 
 def _produce_order() -> list:
-    return [F.col("_produced_at").asc(), F.col("partition").asc(), F.col("offset").asc()]
+    return [F.col("_produced_at").asc(), F.col("partition").asc(), F.col("offset").asc(),
+            *tie_breakers(ITEM_COLUMNS + ["kids"])]
 
 
 def item_dedup_stream(messages: DataFrame, output_path: str, checkpoint: str,
