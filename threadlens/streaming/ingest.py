@@ -29,15 +29,24 @@ def bronze_append(messages: DataFrame, item_schema, path: str, checkpoint: str,
                          "batch numbers would restart and overwrite earlier loads")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = to_bronze(batch, item_schema, F.lit(batch_id + batch_offset))
-        (rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch_id").save(path))
+        write_bronze_batch(batch, batch_id + batch_offset, item_schema, path, fmt)
 
     return start(messages.writeStream.foreachBatch(write_batch), checkpoint, once=once)
 
 
+def write_bronze_batch(batch: DataFrame, batch_id: int, item_schema, path: str,
+                       fmt: str = "parquet") -> None:
+    """Write one micro-batch of records as Bronze partition ``_batch_id``; skip it if empty.
+
+    Writing the same batch again replaces that partition, so a retry is harmless.
+    """
+    if batch.isEmpty():
+        return
+    rows = to_bronze(batch, item_schema, F.lit(batch_id))
+    (rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_batch_id").save(path))
+
+
 def ingest_bronze_stream(spark: SparkSession, story_source: str, comment_source: str,
                          bronze_root: str, checkpoint_root: str, fmt: str = "parquet",
                          once: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
