@@ -12,13 +12,16 @@ from threadlens.functions.text import clean_html, extract_domain
 # Content columns that settle copies tied on offset and load number, so a rerun
 # keeps the same copy. Strings and numbers ascending with nulls last, then the
 # copy with more replies.
-TIE_BREAK_COLUMNS = ("by", "title", "url", "text", "time", "parent", "score", "descendants")
+TIE_BREAK_COLUMNS = ("by", "title", "url", "text_clean", "text", "time", "parent", "score",
+                     "descendants")
 
 
 def tie_breakers(columns) -> list:
     present = set(columns)
     out = [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS if c in present]
-    if "kids" in present:
+    if "_nkids" in present:
+        out.append(F.col("_nkids").desc())
+    elif "kids" in present:
         out.append(F.coalesce(F.size("kids"), F.lit(-1)).desc())
     return out
 
@@ -74,6 +77,17 @@ def silver_stories(bronze: DataFrame, keep_raw: bool = False) -> DataFrame:
         clean_html("text").alias("text_clean"), "timestamp", "_ingested_at", *extra)
 
 
+def with_clean_text(rows: DataFrame) -> DataFrame:
+    """Add ``text_clean`` and the reply count used to settle tied copies.
+
+    Cleaning before the dedup window means the later non-empty filter reads a
+    plain column: a filter above a projection would otherwise inline (and so
+    repeat) the cleaning expression.
+    """
+    return rows.withColumns({"text_clean": clean_html("text"),
+                             "_nkids": F.coalesce(F.size("kids"), F.lit(-1))})
+
+
 def silver_comments(bronze: DataFrame, keep_raw: bool = False,
                     dedup_first: bool = False) -> DataFrame:
     """One cleaned, live, non-empty row per comment id.
@@ -82,20 +96,26 @@ def silver_comments(bronze: DataFrame, keep_raw: bool = False,
     copy; the empty-text check comes after it, so a newest copy that cleans to ''
     removes the id. ``dedup_first`` instead lets a later deletion win.
     """
-    rows = valid_ids(bronze)
-    rows = live_comments(dedup_by_id(rows)) if dedup_first else dedup_by_id(live_comments(rows))
     extra = ["text", "kids", "deleted", "dead"] if keep_raw else []
-    return non_empty_text(rows.select(
-        "id", F.col("by").alias("author"), "parent", clean_html("text").alias("text_clean"),
-        "timestamp", "_ingested_at", *extra))
+    keep = ["id", "by", "parent", "time", "timestamp", "_ingested_at", "_kafka_offset",
+            "_batch_id", "text_clean", "_nkids", *extra]
+    rows = valid_ids(bronze)
+    if dedup_first:
+        kept = live_comments(dedup_by_id(with_clean_text(rows).select(
+            *dict.fromkeys(keep + ["deleted", "dead"]))))
+    else:
+        kept = dedup_by_id(with_clean_text(live_comments(rows)).select(*keep))
+    return non_empty_text(kept).select(
+        "id", F.col("by").alias("author"), "parent", "text_clean", "timestamp", "_ingested_at",
+        *extra)
 
 
 def first_live_copies(bronze: DataFrame) -> DataFrame:
     """Like :func:`silver_comments`, but the earliest live copy of each id wins."""
-    kept = dedup_by_id(live_comments(valid_ids(bronze)), order=earliest_first(bronze.columns))
-    return non_empty_text(kept.select(
-        "id", F.col("by").alias("author"), "parent", clean_html("text").alias("text_clean"),
-        "timestamp", "_ingested_at"))
+    rows = with_clean_text(live_comments(valid_ids(bronze)))
+    kept = dedup_by_id(rows, order=earliest_first(rows.columns))
+    return non_empty_text(kept).select(
+        "id", F.col("by").alias("author"), "parent", "text_clean", "timestamp", "_ingested_at")
 
 
 def upsert_comments(current: DataFrame, bronze_increment: DataFrame,

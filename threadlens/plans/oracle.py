@@ -23,8 +23,8 @@ def _clean(x: str) -> str:
 STORY_TIES = ('"by" ASC NULLS LAST, title ASC NULLS LAST, url ASC NULLS LAST, text ASC NULLS LAST, '
               '"time" ASC NULLS LAST, score ASC NULLS LAST, descendants ASC NULLS LAST, '
               'coalesce(len(kids), -1) DESC')
-COMMENT_TIES = ('"by" ASC NULLS LAST, text ASC NULLS LAST, "time" ASC NULLS LAST, '
-                'parent ASC NULLS LAST, coalesce(len(kids), -1) DESC')
+COMMENT_TIES = ('"by" ASC NULLS LAST, text_clean ASC NULLS LAST, text ASC NULLS LAST, '
+                '"time" ASC NULLS LAST, parent ASC NULLS LAST, coalesce(len(kids), -1) DESC')
 ITEM_TIES = ('"by" ASC NULLS LAST, "time" ASC NULLS LAST, parent ASC NULLS LAST, '
              'coalesce(len(kids), -1) DESC')
 
@@ -47,14 +47,14 @@ silver_stories AS (
 
 SILVER_COMMENTS_CTE = f"""
 silver_comments_all AS (
-  SELECT * FROM (
-    SELECT id, "by" AS author, parent, {_clean('text')} AS text_clean, "timestamp", _ingested_at,
-           text AS text_raw, kids, deleted, dead
+  SELECT id, author, parent, text_clean, "timestamp", _ingested_at, text AS text_raw, kids,
+         deleted, dead FROM (
+    SELECT *, "by" AS author, {_clean('text')} AS text_clean
     FROM bronze_comments
-    WHERE id IS NOT NULL AND NOT coalesce(deleted, false) AND NOT coalesce(dead, false)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _kafka_offset DESC, _batch_id DESC,
-                               {COMMENT_TIES}) = 1
-  ) WHERE length(text_clean) > 0
+    WHERE id IS NOT NULL AND NOT coalesce(deleted, false) AND NOT coalesce(dead, false))
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _kafka_offset DESC, _batch_id DESC,
+                             {COMMENT_TIES}) = 1
+  AND length(text_clean) > 0
 ),
 silver_comments AS (
   SELECT id, author, parent, text_clean, "timestamp", _ingested_at FROM silver_comments_all
@@ -348,7 +348,7 @@ GROUP BY g.point, st.lo, st.hi, st.n, st.sd""",
 SILVER_STREAM_CTE = f"""
 silver_comments AS (
   SELECT id, author, parent, text_clean, "timestamp", _ingested_at FROM (
-    SELECT id, "by" AS author, parent, {_clean('text')} AS text_clean, "timestamp", _ingested_at
+    SELECT *, "by" AS author, {_clean('text')} AS text_clean
     FROM bronze_comments
     WHERE id IS NOT NULL AND NOT coalesce(deleted, false) AND NOT coalesce(dead, false)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY _batch_id ASC, _kafka_offset ASC,

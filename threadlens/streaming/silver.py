@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadlens.functions.text import clean_html
 from threadlens.operators.bronze import parse_comments
-from threadlens.operators.silver import earliest_first, live_comments, tie_breakers, valid_ids
+from threadlens.operators.silver import (earliest_first, live_comments, tie_breakers, valid_ids,
+                                        with_clean_text)
 from threadlens.streaming.dedup import first_copy_sink
 
 SILVER_COLUMNS = ["id", "author", "parent", "text_clean", "timestamp", "_ingested_at"]
@@ -17,9 +17,9 @@ ITEM_COLUMNS = ["id", "type", "by", "time", "text", "parent", "deleted", "dead",
 
 
 def _silver_rows(first: DataFrame) -> DataFrame:
-    return (first.select("id", F.col("by").alias("author"), "parent",
-                         clean_html("text").alias("text_clean"), "timestamp", "_ingested_at")
-            .where(F.length("text_clean") > 0))
+    return (first.where(F.length("text_clean") > 0)
+            .select("id", F.col("by").alias("author"), "parent", "text_clean", "timestamp",
+                    "_ingested_at"))
 
 
 def silver_comment_stream(bronze: DataFrame, output_path: str, checkpoint: str,
@@ -30,7 +30,7 @@ def silver_comment_stream(bronze: DataFrame, output_path: str, checkpoint: str,
     ignored; that keeps the output append-only for the windowed streams below it.
     An id whose first live copy cleans to '' is never emitted.
     """
-    live = live_comments(valid_ids(bronze))
+    live = with_clean_text(live_comments(valid_ids(bronze)))
     return first_copy_sink(live, "id", lambda: earliest_first(live.columns), "_ingested_at",
                            output_path, checkpoint,
                            horizon, finish=_silver_rows, once=once)
