@@ -27,10 +27,27 @@ def lexicon_label(text: Column, polarity: dict[str, int]) -> Column:
     return F.when(score > 0, F.lit(POS)).when(score < 0, F.lit(NEG)).otherwise(F.lit(NEUTRAL))
 
 
-def comments_sentiment(comments: DataFrame, polarity: dict[str, int]) -> DataFrame:
-    """One label per comment, computed row by row (no shuffle, stream-safe)."""
-    return comments.select("id", "author", "parent", "text_clean", "timestamp",
-                           lexicon_label(F.col("text_clean"), polarity).alias("sentiment_result"))
+def comments_sentiment(comments: DataFrame, polarity: dict[str, int] | DataFrame) -> DataFrame:
+    """One label per comment.
+
+    With the lexicon as a (size-checked) dict the label is computed row by row:
+    no shuffle, and the same expression runs on streams. A lexicon too large to
+    inline is passed as a ``word, polarity`` DataFrame instead: tokens are joined
+    to it and the polarities summed per comment.
+    """
+    cols = ["id", "author", "parent", "text_clean", "timestamp"]
+    if isinstance(polarity, dict):
+        return comments.select(*cols, lexicon_label(F.col("text_clean"), polarity)
+                               .alias("sentiment_result"))
+    words = (polarity.select(F.lower("word").alias("_w"), F.col("polarity").alias("_p"))
+             .groupBy("_w").agg(F.max("_p").alias("_p")))
+    hits = comments.select("id", F.explode(F.transform(tokens(F.col("text_clean")), F.lower))
+                           .alias("_w"))
+    scores = hits.join(words, "_w").groupBy("id").agg(F.sum("_p").alias("_score"))
+    score = F.coalesce(F.col("_score"), F.lit(0))
+    return comments.join(scores, "id", "left").select(
+        *cols, F.when(score > 0, F.lit(POS)).when(score < 0, F.lit(NEG)).otherwise(F.lit(NEUTRAL))
+        .alias("sentiment_result"))
 
 
 def label_counts(prefix: str = "") -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import normalize_token, sentences, tokens
@@ -35,10 +35,13 @@ def is_stop_word(c: Column, stop_words: list[str]) -> Column:
     return F.lower(c).isin(stop_words)
 
 
-def remove_stopwords(rows: DataFrame, stop_words: list[str], column: str = "normalized"
-                     ) -> DataFrame:
+def remove_stopwords(rows: DataFrame, stop_words: list[str] | DataFrame,
+                     column: str = "normalized") -> DataFrame:
     """Drop rows whose word is a stop word; every other row stays, repeats included."""
-    return rows.where(~is_stop_word(F.col(column), stop_words))
+    if isinstance(stop_words, list):
+        return rows.where(~is_stop_word(F.col(column), stop_words))
+    stops = stop_words.select(F.lower("word").alias("_s")).distinct()
+    return rows.join(stops, F.lower(F.col(column)) == F.col("_s"), "left_anti")
 
 
 def lemma_of(c: Column, lemmas: dict[str, str]) -> Column:
@@ -51,9 +54,15 @@ def lemma_of(c: Column, lemmas: dict[str, str]) -> Column:
     return F.when(c.isin(list(lemmas)), F.element_at(map_literal(lemmas), c)).otherwise(c)
 
 
-def lemmatize(rows: DataFrame, lemmas: dict[str, str], column: str = "normalized") -> DataFrame:
+def lemmatize(rows: DataFrame, lemmas: dict[str, str] | DataFrame, column: str = "normalized"
+              ) -> DataFrame:
     """Add ``lemma``: the base form of ``column``; unknown words pass through."""
-    return rows.withColumn("lemma", lemma_of(F.col(column), lemmas))
+    if isinstance(lemmas, dict):
+        return rows.withColumn("lemma", lemma_of(F.col(column), lemmas))
+    forms = lemmas.select(F.col("form").alias("_f"), F.col("lemma").alias("_l")) \
+        .dropDuplicates(["_f"])
+    return (rows.join(forms, F.col(column) == F.col("_f"), "left")
+            .withColumn("lemma", F.coalesce(F.col("_l"), F.col(column))).drop("_f", "_l"))
 
 
 def keyword_array(text: Column, stop_words: list[str], lemmas: dict[str, str]) -> Column:
@@ -67,13 +76,38 @@ def keyword_array(text: Column, stop_words: list[str], lemmas: dict[str, str]) -
     return F.transform(kept, lambda t: lemma_of(t, lemmas))
 
 
-def extract_keywords(comments: DataFrame, stop_words: list[str], lemmas: dict[str, str],
-                     keep: list[str] | None = None) -> DataFrame:
-    """One row per keyword: ``id, timestamp, pos, keyword``; repeats are kept."""
+def extract_keywords(comments: DataFrame, stop_words: list[str] | DataFrame,
+                     lemmas: dict[str, str] | DataFrame, keep: list[str] | None = None
+                     ) -> DataFrame:
+    """One row per keyword: ``id, timestamp, pos, keyword``; repeats are kept.
+
+    With inlined (size-checked) dictionaries everything happens inside each row.
+    Dictionaries too large to inline are passed as DataFrames (``word``; ``form,
+    lemma``) and applied with joins, positions then coming from a window per id.
+    """
     keep = keep if keep is not None else ["timestamp"]
-    return comments.select(
-        "id", *keep,
-        F.posexplode(keyword_array(F.col("text_clean"), stop_words, lemmas)).alias("pos", "keyword"))
+    if isinstance(stop_words, list) and isinstance(lemmas, dict):
+        return comments.select(
+            "id", *keep, F.posexplode(keyword_array(F.col("text_clean"), stop_words, lemmas))
+            .alias("pos", "keyword"))
+    normalized = F.filter(F.transform(tokens(F.col("text_clean")), normalize_token),
+                          lambda t: t != "")
+    rows = comments.select("id", *keep, F.posexplode(normalized).alias("_at", "_n"))
+    if isinstance(stop_words, list):
+        rows = rows.where(~is_stop_word(F.col("_n"), stop_words))
+    else:
+        stops = stop_words.select(F.lower("word").alias("_s")).distinct()
+        rows = rows.join(stops, F.lower(F.col("_n")) == F.col("_s"), "left_anti")
+    if isinstance(lemmas, dict):
+        rows = rows.withColumn("keyword", lemma_of(F.col("_n"), lemmas))
+    else:
+        forms = lemmas.select(F.col("form").alias("_n"), F.col("lemma").alias("_l")) \
+            .dropDuplicates(["_n"])
+        rows = rows.join(forms, "_n", "left").withColumn(
+            "keyword", F.coalesce(F.col("_l"), F.col("_n")))
+    order = Window.partitionBy("id").orderBy("_at")
+    return rows.select("id", *keep, (F.row_number().over(order) - 1).cast("int").alias("pos"),
+                       "keyword")
 
 
 def embed_tokens(token_rows: DataFrame, vectors: DataFrame, dim: int | None = None) -> DataFrame:

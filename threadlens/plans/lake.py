@@ -95,11 +95,21 @@ class Lake:
         return self._memo[key]
 
     # -- dictionaries ------------------------------------------------------------
-    def polarity(self) -> dict[str, int]:
-        return self.memo("polarity", lambda: dicts.lexicon(self.source("sentiment_words")))
-
-    def stop_words(self) -> list[str]:
-        return self.memo("stop_words", lambda: dicts.word_set(self.source("stop_words")))
-
-    def lemmas(self) -> dict[str, str]:
-        return self.memo("lemmas", lambda: dicts.lemma_map(self.source("lemma_forms")))
+    # Each dictionary is inlined when it passes the size check; otherwise the
+    # table itself is returned and batch operators join to it instead.
+    def _inline_or_table(self, key: str, name: str, load: Callable):
+        def build():
+            try:
+                return load(self.source(name))
+            except dicts.DictionaryTooLarge:
+                return self.source(name)
+        return self.memo(key, build)
+
+    def polarity(self) -> dict[str, int] | DataFrame:
+        return self._inline_or_table("polarity", "sentiment_words", dicts.lexicon)
+
+    def stop_words(self) -> list[str] | DataFrame:
+        return self._inline_or_table("stop_words", "stop_words", dicts.word_set)
+
+    def lemmas(self) -> dict[str, str] | DataFrame:
+        return self._inline_or_table("lemmas", "lemma_forms", dicts.lemma_map)

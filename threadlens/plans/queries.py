@@ -416,8 +416,15 @@ def quality_density(spark: SparkSession, source_dir: str) -> DataFrame:
 def learn_word_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word vectors of length 100 fitted on the keyword sequences of Silver comments."""
     lake = _lake(spark, source_dir)
-    seqs = layers.silver_comments(lake).select(
-        text.keyword_array(F.col("text_clean"), lake.stop_words(), lake.lemmas()).alias("keywords"))
+    stops, lemmas = lake.stop_words(), lake.lemmas()
+    if isinstance(stops, list) and isinstance(lemmas, dict):
+        seqs = layers.silver_comments(lake).select(
+            text.keyword_array(F.col("text_clean"), stops, lemmas).alias("keywords"))
+    else:
+        # One comment's keywords are bounded by its own text.
+        seqs = layers.keywords(lake).groupBy("id").agg(
+            F.sort_array(F.collect_list(F.struct("pos", "keyword"))).alias("_k")) \
+            .select(F.col("_k.keyword").alias("keywords"))
     return models.learn_word_vectors(seqs)
 
 

@@ -18,9 +18,16 @@ def with_event_time(stream: DataFrame, delay: str = "10 minutes", column: str =
         "event_time", delay)
 
 
+def _require_inline(*dictionaries) -> None:
+    if not all(isinstance(d, (dict, list)) for d in dictionaries):
+        raise ValueError("streams label rows one by one and need dictionaries small enough "
+                         "to inline")
+
+
 def sentiment_windows(comments: DataFrame, polarity: dict[str, int], size: str = "5 minutes",
                       delay: str = "10 minutes") -> DataFrame:
     """Tumbling-window label counts; in append mode a window appears once, when closed."""
+    _require_inline(polarity)
     scored = with_event_time(comments_sentiment(comments, polarity), delay)
     counted = scored.groupBy(F.window("event_time", size).alias("window")).agg(*label_counts("_"))
     return shape_windows(counted)
@@ -30,6 +37,7 @@ def keyword_windows(comments: DataFrame, stop_words: list[str], lemmas: dict[str
                     size: str = "10 minutes", slide: str = "2 minutes",
                     delay: str = "10 minutes", min_len: int = 0) -> DataFrame:
     """Sliding-window keyword occurrences; each occurrence falls in size/slide windows."""
+    _require_inline(stop_words, lemmas)
     words = with_event_time(extract_keywords(comments, stop_words, lemmas), delay)
     if min_len:
         words = words.where(F.length("keyword") >= min_len)
