@@ -39,3 +39,17 @@ def test_size_check_refuses_large_tables(spark):
     except dicts.DictionaryTooLarge:
         return
     raise AssertionError("a table over the bound must not be collected")
+
+
+def test_gazetteer_join_path_matches_inline(spark, sf001):
+    from threadlens.operators import entities
+    lake = Lake.open(spark, sf001)
+    sentences = text.split_sentences(layers.silver_comments(lake))
+    phrases = lake.source("entity_phrases")
+    gaz = entities.Gazetteer.from_table(phrases)
+    chunk_cols = ["id", "sentence_pos", "start_token", "entity_text", "entity_type"]
+    assert _rows(entities.chunk_entities_joined(sentences, phrases), chunk_cols) == \
+        _rows(entities.chunk_entities(sentences, gaz), chunk_cols)
+    tag_cols = ["id", "sentence_pos", "token_pos", "token", "tag"]
+    assert _rows(entities.tag_entities_joined(sentences, phrases), tag_cols) == \
+        _rows(entities.tag_entities(sentences, gaz), tag_cols)

@@ -159,3 +159,74 @@ def entity_sentiment(scored_mentions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("mentions"),
                  F.count_if(label == "pos").alias("positive_mentions"),
                  F.count_if(label == "neg").alias("negative_mentions")))
+
+
+# -- gazetteers too large to inline -------------------------------------------------------
+def phrase_table(phrases: DataFrame) -> DataFrame:
+    """Phrases tokenised like text: ``key`` (tokens joined by spaces), ``n``, ``entity_type``.
+
+    The first phrase of a key (by phrase) wins, as in :meth:`Gazetteer.from_table`.
+    """
+    tk = tokens(F.col("phrase"))
+    keyed = phrases.select("phrase", "entity_type", F.array_join(tk, " ").alias("key"),
+                           F.size(tk).alias("n")).where(F.col("n") > 0)
+    return (keyed.groupBy("key", "n")
+            .agg(F.min(F.struct("phrase", "entity_type")).alias("_p"))
+            .select("key", "n", F.col("_p.entity_type").alias("entity_type")))
+
+
+def joined_matches(sentence_rows: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Kept matches per sentence: ``id, sentence_pos, sel`` (start, length, text, type).
+
+    Every token position and phrase length gives an n-gram that is joined to the
+    phrase table; a sentence's matches (bounded by its own tokens) are then scanned
+    left to right, keeping the longest at each free position.
+    """
+    table = phrase_table(phrases)
+    longest = table.agg(F.max("n")).first()[0] or 0
+    lengths = F.sequence(F.lit(1), F.lit(max(longest, 1)))
+    grams = sentence_rows.select("id", "sentence_pos", let(tokens("sentence"), lambda tk: F.flatten(
+        F.transform(tk, lambda t, i: F.transform(lengths, lambda n: F.struct(
+            i.alias("s"), n.alias("l"), F.array_join(F.slice(tk, i + 1, n), " ").alias("key"),
+            (i + n <= F.size(tk)).alias("fits")))))).alias("_g"))
+    cands = (grams.select("id", "sentence_pos", F.explode("_g").alias("_c"))
+             .where("_c.fits").select("id", "sentence_pos", "_c.s", "_c.l", "_c.key"))
+    hits = cands.join(table, (cands["key"] == table["key"]) & (cands["l"] == table["n"])) \
+        .select("id", "sentence_pos", "s", "l", cands["key"].alias("text"), "entity_type")
+    per_sentence = hits.groupBy("id", "sentence_pos").agg(F.sort_array(F.collect_list(
+        F.struct("s", F.negative("l").alias("neg_l"), "l", "text", "entity_type"))).alias("_m"))
+    empty = F.array().cast(MATCH_TYPE)
+
+    def take(acc, m):
+        chosen = F.struct(m["s"].alias("s"), m["l"].alias("l"), m["text"].alias("text"),
+                          m["entity_type"].alias("type"))
+        return F.when(m["s"] >= acc["next"], F.struct(
+            (m["s"] + m["l"]).alias("next"), F.concat(acc["sel"], F.array(chosen)).alias("sel"))
+        ).otherwise(acc)
+    start = F.struct(F.lit(0).alias("next"), empty.alias("sel"))
+    return per_sentence.select("id", "sentence_pos",
+                               F.aggregate("_m", start, take, lambda acc: acc["sel"]).alias("sel"))
+
+
+def chunk_entities_joined(sentence_rows: DataFrame, phrases: DataFrame) -> DataFrame:
+    """:func:`chunk_entities` for a phrase table too large to inline."""
+    return (joined_matches(sentence_rows, phrases)
+            .select("id", "sentence_pos", F.explode("sel").alias("_m"))
+            .select("id", "sentence_pos", F.col("_m.s").alias("start_token"),
+                    F.col("_m.text").alias("entity_text"), F.col("_m.type").alias("entity_type")))
+
+
+def tag_entities_joined(sentence_rows: DataFrame, phrases: DataFrame) -> DataFrame:
+    """:func:`tag_entities` for a phrase table too large to inline."""
+    spans = joined_matches(sentence_rows, phrases).select(
+        "id", "sentence_pos", F.explode("sel").alias("_m"))
+    tagged = spans.select("id", "sentence_pos", F.posexplode(
+        F.array_repeat(F.col("_m.type"), F.col("_m.l"))).alias("_j", "_type"), F.col("_m.s").alias("_s")) \
+        .select("id", "sentence_pos", (F.col("_s") + F.col("_j")).alias("token_pos"),
+                F.concat(F.when(F.col("_j") == 0, F.lit("B-")).otherwise(F.lit("I-")),
+                         F.col("_type")).alias("_tag"))
+    toks = sentence_rows.select("id", "sentence_pos",
+                                F.posexplode(tokens("sentence")).alias("token_pos", "token"))
+    return (toks.join(tagged, ["id", "sentence_pos", "token_pos"], "left")
+            .select("id", "sentence_pos", "token_pos", "token",
+                    F.coalesce(F.col("_tag"), F.lit("O")).alias("tag")))

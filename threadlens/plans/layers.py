@@ -60,8 +60,32 @@ def gold_keywords(lake: Lake, k: int = 50) -> DataFrame:
 
 
 def gazetteer(lake: Lake):
+    """The inlined gazetteer, or the phrase table itself when it is over the size bound."""
+    from threadlens.operators.dictionaries import DictionaryTooLarge
     from threadlens.operators.entities import Gazetteer
-    return lake.memo("gazetteer", lambda: Gazetteer.from_table(lake.source("entity_phrases")))
+
+    def build():
+        try:
+            return Gazetteer.from_table(lake.source("entity_phrases"))
+        except DictionaryTooLarge:
+            return lake.source("entity_phrases")
+    return lake.memo("gazetteer", build)
+
+
+def tag_entities(lake: Lake) -> DataFrame:
+    from threadlens.operators import entities
+    gaz = gazetteer(lake)
+    if isinstance(gaz, entities.Gazetteer):
+        return entities.tag_entities(comment_sentences(lake), gaz)
+    return entities.tag_entities_joined(comment_sentences(lake), gaz)
+
+
+def chunk_entities(lake: Lake) -> DataFrame:
+    from threadlens.operators import entities
+    gaz = gazetteer(lake)
+    if isinstance(gaz, entities.Gazetteer):
+        return entities.chunk_entities(comment_sentences(lake), gaz)
+    return entities.chunk_entities_joined(comment_sentences(lake), gaz)
 
 
 def items(lake: Lake) -> DataFrame:
@@ -84,10 +108,17 @@ def comment_sentences(lake: Lake) -> DataFrame:
 
 def comment_mentions(lake: Lake) -> DataFrame:
     """One row per entity mention of each labelled comment (nulls when none)."""
-    from threadlens.operators.entities import comment_entities
-    return lake.stored("silver", "comment_entities", lambda: comment_entities(
-        gold_comments_sentiment(lake), gazetteer(lake),
-        keep=("id", "author", "text_clean", "sentiment_result")))
+    from threadlens.operators import entities
+    keep = ("id", "author", "text_clean", "sentiment_result")
+    gaz = gazetteer(lake)
+
+    def build():
+        scored = gold_comments_sentiment(lake)
+        if isinstance(gaz, entities.Gazetteer):
+            return entities.comment_entities(scored, gaz, keep=keep)
+        found = chunk_entities(lake).select("id", "entity_text", "entity_type")
+        return scored.select(*keep).join(found, "id", "left")
+    return lake.stored("silver", "comment_entities", build)
 
 
 def gold_entities(lake: Lake) -> DataFrame:

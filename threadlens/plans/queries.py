@@ -319,14 +319,12 @@ def trending_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- entities ----------------------------------------------------------------------------------
 def tag_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     """B-/I-/O gazetteer tag of every token."""
-    lake = _lake(spark, source_dir)
-    return entities.tag_entities(layers.comment_sentences(lake), layers.gazetteer(lake))
+    return layers.tag_entities(_lake(spark, source_dir))
 
 
 def chunk_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entity mentions as spans with their text and type."""
-    lake = _lake(spark, source_dir)
-    return entities.chunk_entities(layers.comment_sentences(lake), layers.gazetteer(lake))
+    return layers.chunk_entities(_lake(spark, source_dir))
 
 
 def comment_entities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -448,7 +446,12 @@ def train_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFram
 def train_entity_tagger(spark: SparkSession, source_dir: str) -> DataFrame:
     """A token tagger trained on gazetteer tags (ids not divisible by 5), for every token."""
     lake = _lake(spark, source_dir)
-    rows = models.token_features(layers.comment_sentences(lake), gazetteer=layers.gazetteer(lake))
+    gaz = layers.gazetteer(lake)
+    if isinstance(gaz, entities.Gazetteer):
+        rows = models.token_features(layers.comment_sentences(lake), gazetteer=gaz)
+    else:
+        rows = models.token_features(layers.comment_sentences(lake)).join(
+            layers.tag_entities(lake).drop("token"), ["id", "sentence_pos", "token_pos"])
     rows = lake.stored("silver", "token_features", lambda: rows)
     train = rows.where(F.col("id") % 5 != 0)
     if train.limit(1).count() == 0:
