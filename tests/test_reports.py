@@ -82,3 +82,20 @@ def test_histogram_single_value_and_counts(spark):
     spread = spark.createDataFrame([(float(i) / 10,) for i in range(11)], "quality_score double")
     hist = reports.quality_histogram(spread, bins=5).orderBy("bin").collect()
     assert sum(r["count"] for r in hist) == 11 and hist[-1]["count"] == 3
+
+
+def test_sql_domain_report_equals_dataframe_report(spark, sf001):
+    from threadlens.plans import layers
+    from threadlens.plans.lake import Lake
+    lake = Lake.open(spark, sf001)
+    scored, stories = layers.gold_comments_sentiment(lake), layers.silver_stories(lake)
+    a = [tuple(r) for r in sentiment.sentiment_by_domain(scored, stories).collect()]
+    b = [tuple(r) for r in sentiment.sentiment_by_domain_sql(spark, scored, stories).collect()]
+    assert a == b
+
+
+def test_comments_with_story_drops_replies_and_orphans(spark):
+    comments = spark.createDataFrame([(1, 10), (2, 1), (3, 999)], "id long, parent long")
+    stories = spark.createDataFrame([(10, "t", "a.com")], "id long, title string, domain string")
+    rows = sentiment.comments_with_story(comments, stories).collect()
+    assert [(r["id"], r["domain"]) for r in rows] == [(1, "a.com")]

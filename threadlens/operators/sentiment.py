@@ -58,6 +58,55 @@ def label_counts(prefix: str = "") -> list[Column]:
             F.count_if(label == NEG).alias(f"{prefix}negative")]
 
 
+def comments_with_story(comments: DataFrame, stories: DataFrame) -> DataFrame:
+    """Direct comments joined to their story (``parent = id``); replies to comments and
+    orphans drop out. Row-level: reports should count per parent before joining."""
+    return comments.join(stories.select(F.col("id").alias("_story"), "title", "domain"),
+                         comments["parent"] == F.col("_story")).drop("_story")
+
+
+def sentiment_by_domain_sql(spark, scored: DataFrame, stories: DataFrame,
+                            min_comments: int = 5, k: int = 20) -> DataFrame:
+    """The domain report written in Spark SQL over temporary views.
+
+    Same result as :func:`sentiment_by_domain`; the per-parent subquery keeps a
+    hot thread to one row before the join.
+    """
+    from threadlens.sources.tables import sql_views
+    sql_views(spark, comments_sentiment=scored, stories=stories)
+    return spark.sql(f"""
+        WITH per_parent AS (
+          SELECT parent, count(*) AS n, count_if(sentiment_result = 'pos') AS p,
+                 count_if(sentiment_result = 'neg') AS q
+          FROM comments_sentiment GROUP BY parent)
+        SELECT s.domain, sum(c.n) AS comment_count, sum(c.p) AS positive, sum(c.q) AS negative,
+               CAST(floor((20000 * sum(c.p) + sum(c.n)) / (2 * sum(c.n))) / 100 AS DOUBLE)
+                 AS positive_pct
+        FROM per_parent c JOIN stories s ON c.parent = s.id
+        WHERE s.domain IS NOT NULL AND s.domain <> ''
+        GROUP BY s.domain HAVING sum(c.n) >= {int(min_comments)}
+        ORDER BY comment_count DESC, s.domain ASC LIMIT {int(k)}""")
+
+
+def domain_sentiment_daily(scored: DataFrame, stories: DataFrame) -> DataFrame:
+    """Per UTC day and link domain: direct comments, label counts and positive share.
+
+    Comments are counted per (parent, day) first, so a hot thread is one row per
+    day before the join to stories.
+    """
+    day = F.to_date(event_time(scored))
+    per_parent = (scored.where(F.col("timestamp").isNotNull())
+                  .groupBy(F.col("parent").alias("_story"), day.alias("day"))
+                  .agg(*label_counts("_")))
+    linked = (stories.where(F.col("domain").isNotNull() & (F.col("domain") != ""))
+              .select(F.col("id").alias("_story"), "domain"))
+    per_day = per_parent.join(linked, "_story").groupBy("day", "domain").agg(
+        F.sum("_total").alias("comment_count"), F.sum("_positive").alias("positive"),
+        F.sum("_negative").alias("negative"))
+    return per_day.select("day", "domain", "comment_count", "positive", "negative",
+                          half_up_share("positive", "comment_count").alias("positive_pct"))
+
+
 def sentiment_by_domain(scored: DataFrame, stories: DataFrame, min_comments: int = 5,
                         k: int = 20) -> DataFrame:
     """Which link domains draw the most positive direct discussion.

@@ -134,3 +134,18 @@ def thread_descendants(stories: DataFrame, resolved: DataFrame) -> DataFrame:
             .select("story_id", F.coalesce("_direct", F.lit(0)).cast("long").alias("direct_comments"),
                     F.coalesce("_all", F.lit(0)).cast("long").alias("all_comments"),
                     "descendants"))
+
+
+def reply_pairs(comments: DataFrame, items: DataFrame) -> DataFrame:
+    """Who replies to whom: replies per (author, parent's author).
+
+    Replies are counted per (author, parent) before the parent's author is looked
+    up, so a comment or story with a huge number of replies is one row per
+    replying author at the join. Parents that name no item drop out; null
+    authors on either side form their own groups.
+    """
+    per_parent = comments.groupBy("author", F.col("parent").alias("_p")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    owners = items.select(F.col("id").alias("_p"), F.col("by").alias("parent_author"))
+    return (per_parent.join(owners, "_p").groupBy("author", "parent_author")
+            .agg(F.sum("_n").cast("long").alias("replies")))

@@ -395,3 +395,20 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, keyword, count FROM (
          row_number() OVER (PARTITION BY window_start ORDER BY count DESC, keyword ASC) AS rank
   FROM (""" + REAL_TIME_KEYWORDS + ")) WHERE rank <= 20",
 })
+
+
+ORACLE_SQL.update({
+    "domain_sentiment_daily": _with(S, C, SC) + f"""
+SELECT CAST(strptime(c."timestamp", '%Y-%m-%d %H:%M:%S') AS DATE) AS day, s.domain,
+       count(*) AS comment_count,
+       count(*) FILTER (WHERE c.sentiment_result = 'pos') AS positive,
+       count(*) FILTER (WHERE c.sentiment_result = 'neg') AS negative,
+       {_share("count(*) FILTER (WHERE c.sentiment_result = 'pos')", "count(*)")} AS positive_pct
+FROM scored c JOIN silver_stories s ON c.parent = s.id
+WHERE s.domain IS NOT NULL AND s.domain <> '' AND c."timestamp" IS NOT NULL
+GROUP BY 1, 2""",
+    "reply_pairs": _with(C, I) + """
+SELECT c.author, i."by" AS parent_author, count(*) AS replies
+FROM silver_comments c JOIN items i ON i.id = c.parent
+GROUP BY c.author, parent_author""",
+})

@@ -286,6 +286,13 @@ def story_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
                                      layers.silver_stories(lake))
 
 
+def domain_sentiment_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC day and link domain: direct comments, label counts and positive share."""
+    lake = _lake(spark, source_dir)
+    return sentiment.domain_sentiment_daily(layers.gold_comments_sentiment(lake),
+                                            layers.silver_stories(lake))
+
+
 def sentiment_windows_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch 5-minute sentiment windows over every comment, late ones included."""
     return layers.sentiment_windows_backfill(_lake(spark, source_dir))
@@ -364,6 +371,12 @@ def resolve_story_id(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.resolved_comments(_lake(spark, source_dir)).select("id", "story_id", "depth")
 
 
+def reply_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replies per (author, parent's author) over Silver comments."""
+    lake = _lake(spark, source_dir)
+    return threads.reply_pairs(layers.silver_comments(lake), layers.items(lake))
+
+
 def thread_descendants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Direct and whole-thread comment counts of every story, beside ``descendants``."""
     lake = _lake(spark, source_dir)
