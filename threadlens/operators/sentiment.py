@@ -94,7 +94,7 @@ def domain_sentiment_daily(scored: DataFrame, stories: DataFrame) -> DataFrame:
     Comments are counted per (parent, day) first, so a hot thread is one row per
     day before the join to stories.
     """
-    day = F.to_date(event_time(scored))
+    day = F.to_date(F.substring("timestamp", 1, 10))  # the UTC day, whatever the session zone
     per_parent = (scored.where(F.col("timestamp").isNotNull())
                   .groupBy(F.col("parent").alias("_story"), day.alias("day"))
                   .agg(*label_counts("_")))

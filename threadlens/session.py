@@ -36,6 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Checkpoints, stream state and stored layer tables all live below it, so that
     any executor can read what another wrote and a lost executor loses nothing.
+    When no checkpoint folder is configured, a folder below the session's
+    warehouse directory (where Spark also stores managed tables) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,14 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_threadlens_checkpoints")
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use ``fallback`` as the checkpoint folder only when none is configured."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return shared_dir(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(fallback)
+    return shared_dir(spark)
