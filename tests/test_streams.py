@@ -128,3 +128,15 @@ def test_sliding_counts_cover_five_windows(spark, sf001):
     occurrences = extract_keywords(silver_stream, lake.stop_words(), lake.lemmas()) \
         .where("timestamp IS NOT NULL").count()
     assert kw.agg(F.sum("count")).first()[0] == 5 * occurrences
+
+
+def test_append_mode_keywords_are_the_closed_windows(spark, sf001):
+    lake = Lake.open(spark, sf001)
+    complete = streams.keywords_real_time(lake)
+    appended = streams.keywords_real_time(lake, mode="append")
+    latest = queries.silver_comment_stream(spark, sf001).agg(F.max("timestamp")).first()[0]
+    cutoff = dt.datetime.strptime(latest, "%Y-%m-%d %H:%M:%S") - dt.timedelta(minutes=10)
+    closed = complete.where(F.col("window_end") <= F.lit(cutoff))
+    cols = ["window_start", "keyword", "count"]
+    assert sorted(map(tuple, appended.select(cols).collect())) == \
+        sorted(map(tuple, closed.select(cols).collect()))

@@ -67,12 +67,19 @@ def sentiment_real_time(lake: Lake) -> DataFrame:
     return lake.spark.read.parquet(path)
 
 
-def keywords_real_time(lake: Lake) -> DataFrame:
-    """Sliding keyword windows; the whole Gold table is replaced on every trigger."""
-    path = lake.path("gold", "keywords_real_time")
-    out = windows.keyword_windows(_silver_source(lake), lake.stop_words(), lake.lemmas())
-    run_to_end(windows.stream_complete_sink(out, path, _checkpoint(lake, "keywords_real_time"),
-                                            once=True))
+def keywords_real_time(lake: Lake, mode: str = "complete", min_len: int = 0) -> DataFrame:
+    """Sliding keyword windows written to Gold.
+
+    ``complete`` replaces the whole table on every trigger and keeps every
+    window's state; ``append`` writes each window once the watermark closes it
+    and lets the state of closed windows go.
+    """
+    name = "keywords_real_time" if mode == "complete" else f"keywords_real_time_{mode}"
+    path = lake.path("gold", name)
+    out = windows.keyword_windows(_silver_source(lake), lake.stop_words(), lake.lemmas(),
+                                  min_len=min_len)
+    sink = windows.stream_complete_sink if mode == "complete" else windows.stream_append_sink
+    run_to_end(sink(out, path, _checkpoint(lake, name), once=True))
     return lake.spark.read.parquet(path)
 
 
