@@ -7,18 +7,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def start(writer: DataStreamWriter, checkpoint: str, once: bool = False,
-          processing_time: str | None = None) -> StreamingQuery:
+          processing_time: str | None = None, state_partitions: int | None = None
+          ) -> StreamingQuery:
     """Start a query with its own checkpoint.
 
     ``once`` processes everything available now and stops (a scheduled run);
     otherwise it runs continuously, every ``processing_time`` if given.
+    ``state_partitions`` sets how many partitions the query's state (and its
+    shuffles) use; a checkpoint keeps the number of its first run. By default it
+    is the cluster's parallelism.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return writer.start()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
