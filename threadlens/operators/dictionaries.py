@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # Upper bound on dictionary rows that may be inlined into expressions.
 MAX_DICTIONARY_ROWS = 50_000
-# Upper bound on rows of a table that may be broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+# Upper bound on rows of a table that may be broadcast to every executor: 200,000
+# word vectors of 32 floats are about 30 MB.
+MAX_BROADCAST_ROWS = 200_000
 
 
 class DictionaryTooLarge(ValueError):
