@@ -24,11 +24,12 @@ from threadlens.operators.text import keyword_array
 
 # -- word vectors -----------------------------------------------------------------
 def learn_word_vectors(sequences: DataFrame, column: str = "keywords", size: int = 100,
-                       min_count: int = 5, seed: int = 42, max_iter: int = 1,
+                       min_count: int = 5, seed: int = 42, max_iter: int = 1, window: int = 2,
                        partitions: int | None = None,
                        sequences_per_partition: int = 1_000_000) -> DataFrame:
     """Fit Word2Vec on word sequences; one row per word seen ``min_count`` times.
 
+    ``window`` is the context on each side of a word; neighbours matter most here.
     Training runs in ``partitions`` parallel tasks whose updates are summed; by
     default one task per ``sequences_per_partition`` sequences. With one task the
     same seed gives bit-identical vectors; with several, the merge order of the
@@ -37,7 +38,8 @@ def learn_word_vectors(sequences: DataFrame, column: str = "keywords", size: int
     if partitions is None:
         n = sequences.count()
         partitions = max(1, -(-n // sequences_per_partition))
-    model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=column,
+    model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, windowSize=window,
+                     inputCol=column,
                      outputCol="_vec", maxIter=max_iter, numPartitions=partitions).fit(sequences)
     return model.getVectors().select(
         "word", vector_to_array("vector", "float32").alias("vector"))
