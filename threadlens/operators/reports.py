@@ -171,3 +171,30 @@ def quality_density(df: DataFrame, column: str = "quality_score", points: int =
             .select(F.col("point").cast("int").alias("point"),
                     (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
                     (F.col("_k") / F.lit(n * h)).alias("density")))
+
+
+# Upper bounds (seconds, exclusive) and names of the ingest-lag buckets; the last is open.
+LAG_BUCKETS = ((600, "under 10m"), (3600, "10m to 1h"), (21600, "1h to 6h"),
+               (86400, "6h to 1d"), (259200, "1d to 3d"), (None, "3d or more"))
+
+
+def ingest_lag(comments: DataFrame, buckets=LAG_BUCKETS) -> DataFrame:
+    """How late comments land: counts by delay from event time to ingest time.
+
+    The delay is ``_ingested_at`` minus the event time read from ``timestamp`` (UTC);
+    rows without either are left out. ``share_pct`` is the bucket's share of all
+    counted comments, rounded half up to 2 places. A watermark shorter than a
+    bucket's lower bound drops that bucket's comments from a windowed stream.
+    """
+    from threadlens.operators.bronze import utc_timestamp
+    lag = F.unix_timestamp("_ingested_at") - F.unix_timestamp(utc_timestamp(F.col("timestamp")))
+    order = F.lit(len(buckets))
+    for i, (upper, _) in reversed(list(enumerate(buckets, start=1))):
+        if upper is not None:
+            order = F.when(lag < upper, F.lit(i)).otherwise(order)
+    counted = (comments.where(F.col("timestamp").isNotNull() & F.col("_ingested_at").isNotNull())
+               .groupBy(order.alias("bucket_order")).agg(F.count(F.lit(1)).alias("comments")))
+    names = F.element_at(F.array(*[F.lit(name) for _, name in buckets]), F.col("bucket_order"))
+    total = F.sum("comments").over(Window.partitionBy(F.lit(1)))
+    return counted.select("bucket_order", names.alias("bucket"), "comments",
+                          half_up_share(F.col("comments"), total).alias("share_pct"))

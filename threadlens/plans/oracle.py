@@ -412,3 +412,23 @@ SELECT c.author, i."by" AS parent_author, count(*) AS replies
 FROM silver_comments c JOIN items i ON i.id = c.parent
 GROUP BY c.author, parent_author""",
 })
+
+
+ORACLE_SQL.update({
+    "ingest_lag": _with(C) + """
+, lagged AS (
+  SELECT epoch(_ingested_at) - epoch(strptime("timestamp", '%Y-%m-%d %H:%M:%S')) AS lag
+  FROM silver_comments WHERE "timestamp" IS NOT NULL AND _ingested_at IS NOT NULL),
+bucketed AS (
+  SELECT CASE WHEN lag < 600 THEN 1 WHEN lag < 3600 THEN 2 WHEN lag < 21600 THEN 3
+              WHEN lag < 86400 THEN 4 WHEN lag < 259200 THEN 5 ELSE 6 END AS bucket_order
+  FROM lagged),
+counted AS (SELECT bucket_order, count(*) AS comments FROM bucketed GROUP BY bucket_order)
+SELECT CAST(bucket_order AS INTEGER) AS bucket_order,
+       ['under 10m', '10m to 1h', '1h to 6h', '6h to 1d', '1d to 3d', '3d or more'][bucket_order]
+         AS bucket,
+       comments,
+       CAST(((20000 * comments + sum(comments) OVER ()) // (2 * sum(comments) OVER ())) / 100.0
+            AS DOUBLE) AS share_pct
+FROM counted""",
+})

@@ -123,6 +123,11 @@ def silver_comments_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.silver_comments(_lake(spark, source_dir))
 
 
+def ingest_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver comments by delay from event time to landing, to size stream watermarks."""
+    return reports.ingest_lag(layers.silver_comments(_lake(spark, source_dir)))
+
+
 def silver_upsert_increment(spark: SparkSession, source_dir: str,
                             version: int | None = None) -> DataFrame:
     """Merge the Bronze loads after ``version`` into a stored Silver comments table."""
