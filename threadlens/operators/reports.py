@@ -182,8 +182,9 @@ def ingest_lag(comments: DataFrame, buckets=LAG_BUCKETS) -> DataFrame:
     """How late comments land: counts by delay from event time to ingest time.
 
     The delay is ``_ingested_at`` minus the event time read from ``timestamp`` (UTC);
-    rows without either are left out. ``share_pct`` is the bucket's share of all
-    counted comments, rounded half up to 2 places. A watermark shorter than a
+    rows without either are left out. Every bucket is listed, empty ones with 0;
+    ``share_pct`` is the bucket's share of all counted comments, rounded half up
+    to 2 places. A watermark shorter than a
     bucket's lower bound drops that bucket's comments from a windowed stream.
     """
     from threadlens.operators.bronze import utc_timestamp
@@ -193,8 +194,12 @@ def ingest_lag(comments: DataFrame, buckets=LAG_BUCKETS) -> DataFrame:
         if upper is not None:
             order = F.when(lag < upper, F.lit(i)).otherwise(order)
     counted = (comments.where(F.col("timestamp").isNotNull() & F.col("_ingested_at").isNotNull())
-               .groupBy(order.alias("bucket_order")).agg(F.count(F.lit(1)).alias("comments")))
-    names = F.element_at(F.array(*[F.lit(name) for _, name in buckets]), F.col("bucket_order"))
+               .groupBy(order.alias("bucket_order")).agg(F.count(F.lit(1)).alias("_n")))
+    names = comments.sparkSession.createDataFrame(
+        [(i, name) for i, (_, name) in enumerate(buckets, start=1)], "bucket_order int, bucket string")
+    every = names.join(counted, "bucket_order", "left").select(
+        "bucket_order", "bucket", F.coalesce("_n", F.lit(0)).cast("long").alias("comments"))
     total = F.sum("comments").over(Window.partitionBy(F.lit(1)))
-    return counted.select("bucket_order", names.alias("bucket"), "comments",
-                          half_up_share(F.col("comments"), total).alias("share_pct"))
+    return every.select("bucket_order", "bucket", "comments",
+                        F.when(total == 0, F.lit(0.0))
+                        .otherwise(half_up_share(F.col("comments"), total)).alias("share_pct"))

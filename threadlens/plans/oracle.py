@@ -423,12 +423,15 @@ bucketed AS (
   SELECT CASE WHEN lag < 600 THEN 1 WHEN lag < 3600 THEN 2 WHEN lag < 21600 THEN 3
               WHEN lag < 86400 THEN 4 WHEN lag < 259200 THEN 5 ELSE 6 END AS bucket_order
   FROM lagged),
-counted AS (SELECT bucket_order, count(*) AS comments FROM bucketed GROUP BY bucket_order)
-SELECT CAST(bucket_order AS INTEGER) AS bucket_order,
-       ['under 10m', '10m to 1h', '1h to 6h', '6h to 1d', '1d to 3d', '3d or more'][bucket_order]
-         AS bucket,
-       comments,
+names AS (SELECT * FROM (VALUES (1, 'under 10m'), (2, '10m to 1h'), (3, '1h to 6h'),
+                               (4, '6h to 1d'), (5, '1d to 3d'), (6, '3d or more')) t(bucket_order, bucket)),
+counted AS (
+  SELECT n.bucket_order, n.bucket, count(b.bucket_order) AS comments
+  FROM names n LEFT JOIN bucketed b ON b.bucket_order = n.bucket_order
+  GROUP BY n.bucket_order, n.bucket)
+SELECT CAST(bucket_order AS INTEGER) AS bucket_order, bucket, comments,
+       CASE WHEN sum(comments) OVER () = 0 THEN 0.0 ELSE
        CAST(((20000 * comments + sum(comments) OVER ()) // (2 * sum(comments) OVER ())) / 100.0
-            AS DOUBLE) AS share_pct
+            AS DOUBLE) END AS share_pct
 FROM counted""",
 })
