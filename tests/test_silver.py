@@ -80,3 +80,24 @@ def test_upsert_matches_rebuild_and_is_idempotent(spark):
     assert _rows(again) == _rows(full)
     assert {r["id"] for r in full.collect()} == {1, 3, 4}
     assert full.where(F.col("id") == 1).first()["text_clean"] == "edited"
+
+
+def test_range_merge_rewrites_only_touched_ranges(spark, tmp_path):
+    import glob
+    import os
+    from threadlens.plans import upsert
+    loads = [comment(1, "a", batch=1, offset=1), comment(2_000_001, "b", batch=1, offset=2),
+             comment(1, "a2", batch=2, offset=3), comment(5_000_000, "c", batch=2, offset=4)]
+    bronze = spark.createDataFrame(loads, BRONZE_COMMENTS)
+    path = str(tmp_path / "silver")
+    upsert.build_table(bronze.where("_batch_id <= 1"), path, range_size=1_000_000)
+    untouched = sorted(glob.glob(os.path.join(path, "_id_range=2", "*.parquet")))
+    stamps = [os.path.getmtime(f) for f in untouched]
+    merged = upsert.merge_increment(spark, path, bronze.where("_batch_id > 1"), bronze,
+                                    str(tmp_path / "stage"), range_size=1_000_000)
+    assert _rows(merged) == _rows(silver.silver_comments(bronze))
+    assert sorted(glob.glob(os.path.join(path, "_id_range=2", "*.parquet"))) == untouched
+    assert [os.path.getmtime(f) for f in untouched] == stamps
+    again = upsert.merge_increment(spark, path, bronze.where("_batch_id > 1"), bronze,
+                                   str(tmp_path / "stage2"), range_size=1_000_000)
+    assert _rows(again) == _rows(silver.silver_comments(bronze))

@@ -435,3 +435,7 @@ SELECT CAST(bucket_order AS INTEGER) AS bucket_order, bucket, comments,
             AS DOUBLE) END AS share_pct
 FROM counted""",
 })
+
+
+# After the merge the table equals a full rebuild of Silver comments.
+ORACLE_SQL["silver_upsert_increment"] = ORACLE_SQL["silver_comments_build"]

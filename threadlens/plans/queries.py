@@ -130,18 +130,21 @@ def ingest_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_upsert_increment(spark: SparkSession, source_dir: str,
                             version: int | None = None) -> DataFrame:
-    """Merge the Bronze loads after ``version`` into a stored Silver comments table."""
+    """Merge the Bronze loads after ``version`` into a stored Silver comments table.
+
+    The table first holds Silver comments of the loads up to ``version`` (default:
+    the middle load); the merge then replaces only the id ranges the newer loads
+    touch.
+    """
+    from threadlens.plans import upsert
     lake = _lake(spark, source_dir)
     bronze = lake.source("bronze_comments")
     version = middle_load(bronze) if version is None else version
     path = lake.path("silver", f"comments_upsert_{version}")
-    tables.table_overwrite(silver.silver_comments(tables.read_as_of(bronze, version)), path)
-    current = tables.table_scan(spark, path)
-    merged = silver.upsert_comments(current, bronze.where(F.col("_batch_id") > version), bronze)
-    staged = lake.scratch("upsert")
-    tables.table_overwrite(merged, staged)
-    tables.table_overwrite(tables.table_scan(spark, staged), path)
-    return tables.table_scan(spark, path)
+    upsert.build_table(tables.read_as_of(bronze, version), path)
+    merged = upsert.merge_increment(spark, path, bronze.where(F.col("_batch_id") > version),
+                                    bronze, lake.scratch("upsert"))
+    return merged.select("id", "author", "parent", "text_clean", "timestamp", "_ingested_at")
 
 
 def silver_comment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
