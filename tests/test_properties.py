@@ -75,3 +75,19 @@ def test_dedup_is_idempotent_and_counts_stay_within_totals(spark, sf001):
     assert stats.where(F.col("positive_count") + F.col("negative_count") > F.col("total_comments")) \
         .count() == 0
     assert stats.agg(F.sum("total_comments")).first()[0] == layers.silver_comments(lake).count()
+
+
+def test_half_up_share_equals_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from threadlens.functions.text import half_up_share
+    rng = random.Random(3)
+    pairs = [(rng.randint(0, n), n) for n in (rng.choice([1, 2, 3, 7, 8, 40, 200, 999, 10**6, 10**9])
+                                              for _ in range(3000))]
+    df = spark.createDataFrame(pairs, "p long, n long")
+    got = [(r["p"], r["n"], r["s2"], r["s1"]) for r in df.select(
+        "p", "n", half_up_share("p", "n").alias("s2"), half_up_share("p", "n", 1).alias("s1")).collect()]
+    for p, n, s2, s1 in got:
+        exact = Decimal(100 * p) / Decimal(n)
+        assert s2 == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), (p, n, s2)
+        assert s1 == float(exact.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)), (p, n, s1)
