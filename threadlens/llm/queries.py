@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import language_id, mixing, simhash, toxicity
-from threadlens.llm.common import id_bucket
+from threadlens.llm import language_id, mixing, simhash, toxicity, warc
+from threadlens.llm.common import id_bucket, new_folder
 from threadlens.sources.tables import table_path
 
 
@@ -48,3 +48,13 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page as its record reads back from the archives that this job writes."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(_table(spark, source_dir, "pages"), folder)
+    page = lambda column: F.regexp_extract(column, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+    return warc.read_archives(spark, folder, with_payload=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "problem")
