@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import language_id, mixing, simhash, toxicity, warc
+from threadlens.llm import decontamination, language_id, mixing, simhash, toxicity, warc
 from threadlens.llm.common import id_bucket, new_folder
 from threadlens.sources.tables import table_path
 
@@ -58,3 +58,9 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder, with_payload=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "problem")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark questions found in documents, verbatim or with other numbers, names and units."""
+    return decontamination.find_leaks(_table(spark, source_dir, "documents"),
+                                      _table(spark, source_dir, "benchmark"))
