@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import decontamination, language_id, mixing, simhash, toxicity, warc
+from threadlens.llm import decontamination, language_id, mixing, neighbours, simhash, toxicity, warc
 from threadlens.llm.common import id_bucket, new_folder
 from threadlens.sources.tables import table_path
 
@@ -64,3 +64,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark questions found in documents, verbatim or with other numbers, names and units."""
     return decontamination.find_leaks(_table(spark, source_dir, "documents"),
                                       _table(spark, source_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
