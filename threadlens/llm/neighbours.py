@@ -44,28 +44,39 @@ class ProjectionIndex:
         self.order = np.argsort(projected, axis=1)
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
 
-    def near(self, queries: np.ndarray, wanted: int, collisions: float, step: float = 0.05,
-             growth: float = 1.35):
-        """For each query, the vectors that lie in ``collisions`` of its windows: ``wanted`` or more."""
-        many, count = self.sorted.shape[1], len(self.sorted)
+    def _windows(self, centres: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+        """First and last place of each query's window in every sorted array."""
+        low = [np.searchsorted(row, c - width) for row, c in zip(self.sorted, centres.T)]
+        high = [np.searchsorted(row, c + width, "right") for row, c in zip(self.sorted, centres.T)]
+        return np.array(low).T, np.array(high).T
+
+    def near(self, queries: np.ndarray, wanted: int, collisions: float,
+             start: float = 0.1, growth: float = 1.2) -> list[np.ndarray]:
+        """For each query, at least ``wanted`` vectors: those that lie in the share
+        ``collisions`` of its windows. Widths are in units of the common length."""
+        count, many = self.sorted.shape
         scale = self.length / np.maximum(np.linalg.norm(queries, axis=1), 1e-300)
-        centres = (np.column_stack([queries * scale[:, None], np.zeros(len(queries))]) @ self.axes)
-        for centre in centres:
-            left = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centre)])
-            right, hits, width = left.copy(), np.zeros(many, np.int64), 3.0 * step * self.length
-            while True:
-                low = np.array([np.searchsorted(row, c - width) for row, c in zip(self.sorted, centre)])
-                high = np.array([np.searchsorted(row, c + width, "right") for row, c in zip(self.sorted, centre)])
-                new = [self.order[j, a:b] for j in range(count)
-                       for a, b in ((low[j], left[j]), (right[j], high[j])) if b > a]
-                if new:
-                    hits += np.bincount(np.concatenate(new), minlength=many)
-                left, right = np.minimum(low, left), np.maximum(high, right)
-                found = np.flatnonzero(hits >= collisions * count)
-                if len(found) >= min(wanted, many):
-                    yield found
-                    break
-                width = width * growth + 1e-12
+        centres = np.column_stack([queries * scale[:, None], np.zeros(len(queries))]) @ self.axes
+        found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(queries)
+        hits = np.zeros((len(queries), many), np.uint16)
+        left, right = self._windows(centres, -1e-12 * self.length)
+        right = left.copy()
+        open_queries, width = np.arange(len(queries)), start * self.length
+        while len(open_queries):
+            low, high = self._windows(centres[open_queries], width)
+            still = []
+            for q, lows, highs in zip(open_queries, low, high):
+                new = [self.order[j, a:b] for j, (a, b) in enumerate(zip(lows, left[q]))]
+                new += [self.order[j, a:b] for j, (a, b) in enumerate(zip(right[q], highs))]
+                hits[q] += np.bincount(np.concatenate(new), minlength=many).astype(np.uint16)
+                near = np.flatnonzero(hits[q] >= collisions * count)
+                if len(near) >= min(wanted, many):
+                    found[q] = near
+                else:
+                    still.append(q)
+            left[open_queries], right[open_queries] = low, high
+            open_queries, width = np.array(still, np.int64), width * growth
+        return found
 
 
 def _search_block(k: int, projections: int, collisions: float, verified: float, seed: int):
@@ -86,7 +97,7 @@ def _search_block(k: int, projections: int, collisions: float, verified: float,
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id",
-                       vector_col: str = "embedding", k: int = 20, projections: int = 64,
+                       vector_col: str = "embedding", k: int = 20, projections: int = 48,
                        collisions: float = 0.7, verified: float = 0.1, block_rows: int = 8192,
                        query_rows: int = 1024, seed: int = 5) -> DataFrame:
     """The ``k`` best ``vec_id`` of each ``query_id`` with ``rank`` and ``score``.

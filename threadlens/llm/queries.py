@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import decontamination, language_id, mixing, neighbours, simhash, toxicity, warc
+from threadlens.llm import (
+    decontamination, language_id, language_model, main_text, mixing, neighbours, simhash, toxicity,
+    warc)
 from threadlens.llm.common import id_bucket, new_folder
 from threadlens.sources.tables import table_path
 
@@ -70,3 +72,15 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, by inner product."""
     vectors = _table(spark, source_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, footers and other side parts."""
+    pages = _table(spark, source_dir, "pages")
+    return (main_text.extract_main_text(pages, main_text.fit_labeller(pages))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_log_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely the words of every document are, each given its neighbours on both sides."""
+    return language_model.pseudo_likelihoods(_table(spark, source_dir, "documents"))
