@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import (
-    decontamination, language_id, language_model, main_text, mixing, neighbours, simhash, toxicity,
-    warc)
+    decontamination, language_id, language_model, main_text, mixing, neighbours, simhash,
+    suffix_dedup, toxicity, warc)
 from threadlens.llm.common import id_bucket, new_folder
 from threadlens.sources.tables import table_path
 
@@ -84,3 +84,11 @@ def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_log_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely the words of every document are, each given its neighbours on both sides."""
     return language_model.pseudo_likelihoods(_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred earlier."""
+    left = suffix_dedup.remove_repeats(_table(spark, source_dir, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
