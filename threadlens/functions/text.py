@@ -26,8 +26,9 @@ WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 DOMAIN_PATTERN = r"https?://(?:www\.)?([^/]+)"
 # A sentence ends after '.', '!' or '?' followed by a space; the space is dropped.
 SENTENCE_BREAK = r"(?<=[.!?]) "
-# Letters and digits of any script, joined by single apostrophes or hyphens.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*"
+# Letters and digits of any script, joined by single apostrophes or hyphens. The groups
+# are possessive: the matcher never backs up, so a chain of any length needs no stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+"
 NON_LETTER = r"[^\p{L}]"
 
 

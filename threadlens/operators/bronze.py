@@ -9,6 +9,8 @@ from threadlens.schemas import COMMENT_ITEM, STORY_ITEM
 
 STORY_FIELDS = [f.name for f in STORY_ITEM.fields]
 COMMENT_FIELDS = [f.name for f in COMMENT_ITEM.fields]
+# Epoch seconds at the start of year 1 and the end of year 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def parse_items(messages: DataFrame, schema=COMMENT_ITEM) -> DataFrame:
@@ -18,7 +20,10 @@ def parse_items(messages: DataFrame, schema=COMMENT_ITEM) -> DataFrame:
     JSON object with a numeric id yields a row whose id is null; the record's
     partition and offset are kept either way.
     """
-    parsed = F.from_json(F.col("value").cast("string"), schema)
+    text = F.col("value").cast("string")
+    # As the one element of an array, a value with text after the object doesn't parse.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    parsed = F.when(alone, F.from_json(text, schema))
     return messages.select(parsed.alias("_item"), F.col("partition"), F.col("offset"),
                            F.col("timestamp").alias("_produced_at")) \
         .select("_item.*", "partition", "offset", "_produced_at")
@@ -35,7 +40,11 @@ def parse_comments(messages: DataFrame) -> DataFrame:
 
 
 def utc_text(epoch_seconds: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` of epoch seconds in UTC, whatever the session zone."""
+    """``yyyy-MM-dd HH:mm:ss`` of epoch seconds in UTC, whatever the session zone.
+
+    Null for times outside the years 0001 to 9999.
+    """
+    epoch_seconds = F.when(epoch_seconds.between(FIRST_SECOND, LAST_SECOND), epoch_seconds)
     days = F.floor(epoch_seconds / F.lit(86400))
     secs = epoch_seconds - days * F.lit(86400)
     day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))

@@ -60,7 +60,7 @@ def unseen_items(snapshots: DataFrame, items: DataFrame, n: int = 100) -> DataFr
 
 
 def feed_capture(snapshots: DataFrame, items: DataFrame, n_stories: int = 100,
-                 n_comments: int = 30, max_rounds: int = 1000, checkpoint: bool = True
+                 n_comments: int = 30, checkpoint: bool = True
                  ) -> DataFrame:
     """Replay the poller: one row per captured item with where and under what it was caught.
 
@@ -94,13 +94,11 @@ def feed_capture(snapshots: DataFrame, items: DataFrame, n_stories: int = 100,
         return _cut(kept.select("id", "key"), checkpoint)
 
     captured = story_events
-    for _ in range(max_rounds):
+    while True:
         nxt = step(captured)
         if nxt.count() == captured.count() and nxt.join(captured, "id", "left_anti").limit(1).count() == 0:
             break
         captured = nxt
-    else:
-        raise RuntimeError("feed replay did not settle")
     events = (captured.select("id", F.col("id").alias("story_id"), "key",
                               F.lit("story").alias("kind"))
               .unionByName(reply_events(captured).withColumn("kind", F.lit("comment"))))

@@ -115,12 +115,16 @@ def unseen_items(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- Silver -----------------------------------------------------------------------------------
 def silver_stories_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild Silver stories: one cleaned row per id with the link's domain."""
-    return layers.silver_stories(_lake(spark, source_dir))
+    lake = _lake(spark, source_dir)
+    lake.refresh()
+    return layers.silver_stories(lake)
 
 
 def silver_comments_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild Silver comments: live copies, one row per id, cleaned non-empty text."""
-    return layers.silver_comments(_lake(spark, source_dir))
+    lake = _lake(spark, source_dir)
+    lake.refresh()
+    return layers.silver_comments(lake)
 
 
 def ingest_lag(spark: SparkSession, source_dir: str) -> DataFrame:

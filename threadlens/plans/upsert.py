@@ -42,6 +42,15 @@ def merge_increment(spark: SparkSession, path: str, increment: DataFrame, histor
     affected = current.join(ranges, RANGE, "left_semi").drop(RANGE)
     merged = upsert_comments(affected, increment, history)
     _with_range(merged, range_size).write.mode("overwrite").partitionBy(RANGE).parquet(staging)
-    (table_scan(spark, staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(path))
-    return table_scan(spark, path).drop(RANGE)
+    staged = table_scan(spark, staging, schema=current.schema)
+    emptied = (current.select(RANGE).join(ranges, RANGE, "left_semi")
+               .join(staged.select(RANGE), RANGE, "left_anti"))
+    mode = "dynamic"
+    if emptied.limit(1).count():
+        # Replacing partitions leaves a range without new rows as it was, so write all ranges.
+        whole = staged.unionByName(current.join(ranges, RANGE, "left_anti").select(staged.columns))
+        whole.write.mode("overwrite").partitionBy(RANGE).parquet(f"{staging}-whole")
+        staged, mode = table_scan(spark, f"{staging}-whole", schema=current.schema), "static"
+    (staged.write.mode("overwrite")
+     .option("partitionOverwriteMode", mode).partitionBy(RANGE).parquet(path))
+    return table_scan(spark, path, schema=current.schema).drop(RANGE)
