@@ -147,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     drawn = (rows.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share)
              .select("_text", "_label").mapInPandas(features, "label int, slots array<long>").toPandas())
     row = np.repeat(np.arange(len(drawn)), drawn["slots"].map(len).to_numpy(np.int64))
-    slot = np.concatenate([np.zeros(0, np.int64), *drawn["slots"]])
+    slot = np.concatenate([np.zeros(0, np.int64), *(np.asarray(own, np.int64) for own in drawn["slots"])])
     weights, intercept = _fit_logistic(row, slot, drawn["label"].to_numpy(np.float64), ratios, penalty)
     return ToxicityModel(weights, intercept, sizes, slot_bits)
 
