@@ -20,8 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.common import store
 from threadlens.llm.ngrams import distinct, grams, letter_bytes, slots, text_chunks
 
+# Tasks that share the work of fitting.
+FIT_TASKS = 8
+
 
 def present_slots(texts: list[str | None], sizes: tuple[int, ...], slot_bits: int,
                   wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -117,38 +121,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic",
                  sizes: tuple[int, ...] = (4, 6, 8), slot_bits: int = 20, errors: float = 4.0,
                  features: int = 8192, fit_rows: int = 20_000, penalty: float = 1e-4) -> ToxicityModel:
-    """Learn from the labelled documents.
+    """Learn from about ``fit_rows`` labelled documents at most, drawn by a hash of the id.
 
-    Log-count ratios come from all of them; the regression takes about ``fit_rows``, drawn
-    by a hash of the id, of which only slots with a ratio reach the fitting step.
+    This bounds what fitting costs, however many labels there are; the drawn labels are few
+    enough to be sent to every task, so that no other document is shuffled.
     """
     marked = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(marked, "_id")
-    totals = {r["_label"]: r["n"] for r in marked.join(docs.select(F.col(id_col).alias("_id")), "_id")
-              .groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    share = int((1 << 20) * min(1.0, fit_rows / max(1, marked.count())))
+    drawn = marked.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share)
+    rows = store(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+                 .join(F.broadcast(drawn), "_id").select("_text", "_label").repartition(FIT_TASKS), "labelled-texts")
+    totals = {r["_label"]: r["n"] for r in rows.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     if not clean or not toxic:
         return ToxicityModel(np.zeros(1 << slot_bits), 0.0, sizes, slot_bits)
-    counts = (rows.select("_text", "_label")
+    counts = (rows
               .mapInPandas(_slot_counts(sizes, slot_bits), "slot long, clean long, toxic long")
               .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     ratios = _log_ratios(counts, clean, toxic, slot_bits, errors, features)
     wanted = ratios != 0
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def telling_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             owner, slot = present_slots(batch["_text"].tolist(), sizes, slot_bits, wanted)
             ends = np.searchsorted(owner, np.arange(len(batch) + 1))
             yield pd.DataFrame({"label": batch["_label"].to_numpy(),
                                 "slots": [slot[a:b] for a, b in zip(ends[:-1], ends[1:])]})
 
-    share = int((1 << 20) * min(1.0, fit_rows / (clean + toxic)))
-    drawn = (rows.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share)
-             .select("_text", "_label").mapInPandas(features, "label int, slots array<long>").toPandas())
-    row = np.repeat(np.arange(len(drawn)), drawn["slots"].map(len).to_numpy(np.int64))
-    slot = np.concatenate([np.zeros(0, np.int64), *(np.asarray(own, np.int64) for own in drawn["slots"])])
-    weights, intercept = _fit_logistic(row, slot, drawn["label"].to_numpy(np.float64), ratios, penalty)
+    found = rows.mapInPandas(telling_slots, "label int, slots array<long>").toPandas()
+    row = np.repeat(np.arange(len(found)), found["slots"].map(len).to_numpy(np.int64))
+    slot = np.concatenate([np.zeros(0, np.int64), *(np.asarray(own, np.int64) for own in found["slots"])])
+    weights, intercept = _fit_logistic(row, slot, found["label"].to_numpy(np.float64), ratios, penalty)
     return ToxicityModel(weights, intercept, sizes, slot_bits)
 
 
