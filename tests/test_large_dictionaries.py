@@ -53,3 +53,13 @@ def test_gazetteer_join_path_matches_inline(spark, sf001):
     tag_cols = ["id", "sentence_pos", "token_pos", "token", "tag"]
     assert _rows(entities.tag_entities_joined(sentences, phrases), tag_cols) == \
         _rows(entities.tag_entities(sentences, gaz), tag_cols)
+
+
+def test_streams_give_the_same_rows_with_joined_dictionaries(spark, sf001, tmp_path):
+    from threadlens.plans import streams
+    inline, joined = (Lake(spark, sf001, root=str(tmp_path / name)) for name in ("inline", "joined"))
+    joined._memo |= {"polarity": joined.source("sentiment_words"), "lemmas": joined.source("lemma_forms"),
+                     "stop_words": joined.source("stop_words")}
+    for stream in (streams.sentiment_real_time, streams.keywords_real_time):
+        want = stream(inline)
+        assert want.count() and _rows(stream(joined), want.columns) == _rows(want, want.columns)

@@ -11,6 +11,7 @@ import inspect
 import sys
 
 from threadlens.plans import queries
+from threadlens.plans.lake import ROOT_SETTING
 
 
 def jobs() -> dict:
@@ -28,6 +29,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint-dir", default=None,
                         help="shared folder for checkpoints and stored layers, if the session "
                              "does not name one")
+    parser.add_argument("--lake-root", default=None,
+                        help="shared folder for tables and stream checkpoints that later runs "
+                             "continue")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", default=None, help="also write the result here as Parquet")
     args = parser.parse_args(argv)
@@ -42,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.checkpoint_dir:
         ensure_checkpoint_dir(spark, args.checkpoint_dir)
+    if args.lake_root:
+        spark.conf.set(ROOT_SETTING, args.lake_root)
     result = table[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

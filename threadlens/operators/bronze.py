@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.silver import dedup_by_id
 from threadlens.schemas import COMMENT_ITEM, STORY_ITEM
 
 STORY_FIELDS = [f.name for f in STORY_ITEM.fields]
@@ -90,3 +91,35 @@ def encode_messages(items: DataFrame, topic: str, fields: list[str] | None = Non
             .select(F.lit(topic).alias("topic"),
                     F.encode(F.col("id").cast("string"), "UTF-8").alias("key"),
                     F.encode(value, "UTF-8").alias("value")))
+
+
+def bad_messages(messages: DataFrame) -> DataFrame:
+    """Records that can't become an item, with the first reason that applies.
+
+    Reasons are ``empty``, ``encoding``, ``syntax`` (not exactly one JSON value),
+    ``not_object`` and ``bad_id`` (absent, null or not a whole number of 64 bits).
+    """
+    text = F.col("value").cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Followed by a second element, a value with text after it doesn't give two elements.
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", strict)
+    reason = (F.when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
+              .when(~F.is_valid_utf8(text), "encoding")
+              .when(F.coalesce(F.size(parts), F.lit(-1)) != 2, "syntax")
+              .when(~text.rlike(r"^[ \t\r\n]*\{"), "not_object")
+              .when(F.from_json(text, "id long")["id"].isNull(), "bad_id"))
+    return (messages.select("topic", "partition", "offset", reason.alias("reason"), "value")
+            .where("reason is not null"))
+
+
+def catch_up(bronze: DataFrame, messages: DataFrame, schema) -> DataFrame:
+    """Bronze with every record of ``bronze`` and ``messages`` once, by partition and offset.
+
+    A landed record keeps its row, that of the latest load if it was written twice; the
+    others land as one more load.
+    """
+    load = bronze.agg(F.coalesce(F.max("_batch_id"), F.lit(0)) + 1).first()[0]
+    rows = bronze.withColumn("_landed", F.lit(1)).unionByName(
+        to_bronze(messages, schema, F.lit(load)).withColumn("_landed", F.lit(0)))
+    return dedup_by_id(rows, order=[F.desc("_landed"), F.desc("_batch_id")],
+                       key=["_kafka_partition", "_kafka_offset"]).drop("_landed")

@@ -28,7 +28,7 @@ def words(text_clean) -> F.Column:
 def comment_features(comments: DataFrame) -> DataFrame:
     """Silver comments (built with raw columns) with word and character counts and flags."""
     return comments.select(
-        "id", "author", "parent", F.col("text").alias("text_raw"), "text_clean",
+        "id", "author", "parent", "timestamp", F.col("text").alias("text_raw"), "text_clean",
         F.size(words(F.col("text_clean"))).alias("word_count"),
         F.length("text_clean").alias("char_count"),
         (F.col("text_clean") != "").alias("has_text"),

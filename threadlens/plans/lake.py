@@ -23,6 +23,13 @@ from threadlens.session import shared_dir
 from threadlens.sources.tables import table_overwrite, table_path, table_scan
 
 
+ROOT_SETTING = "spark.threadlens.root"
+
+
+def _digest(source_dir: str) -> str:
+    return hashlib.sha1(os.path.abspath(source_dir.rstrip("/")).encode()).hexdigest()[:12]
+
+
 class Lake:
     """Source folder plus the stored layers derived from it."""
 
@@ -35,8 +42,7 @@ class Lake:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         if root is None:
-            digest = hashlib.sha1(os.path.abspath(self.source_dir).encode()).hexdigest()[:12]
-            root = f"{shared_dir(spark)}/threadlens/{digest}"
+            root = f"{shared_dir(spark)}/threadlens/{_digest(self.source_dir)}"
         self.root = root.rstrip("/")
         self.fmt = fmt
         # Bronze may span several locations, e.g. landed loads plus a streamed tail.
@@ -47,11 +53,18 @@ class Lake:
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> "Lake":
-        """The lake of ``source_dir`` for this application, created on first use."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+        """The lake of ``source_dir`` for this application, created on first use.
+
+        With the setting ``spark.threadlens.root`` tables and stream checkpoints live in that
+        shared folder, and streams of a later application resume there. Without it each
+        application starts afresh in its own checkpoint folder.
+        """
+        durable = spark.conf.get(ROOT_SETTING, None)
+        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), durable)
         lake = cls._open.get(key)
         if lake is None or lake.spark is not spark:
-            lake = cls._open[key] = cls(spark, source_dir)
+            root = f"{durable.rstrip('/')}/{_digest(source_dir)}" if durable else None
+            lake = cls._open[key] = cls(spark, source_dir, root)
         return lake
 
     def refresh(self) -> None:
@@ -89,6 +102,12 @@ class Lake:
             self._built.add(path)
         return table_scan(self.spark, path, self.fmt)
 
+    def rebuilt(self, layer: str, name: str, build: Callable[[], DataFrame],
+                partition_by: list[str] | None = None) -> DataFrame:
+        """Like :meth:`stored`, but written anew on every call."""
+        self._built.discard(self.path(layer, name))
+        return self.stored(layer, name, build, partition_by)
+
     def memo(self, key: str, build: Callable):
         if key not in self._memo:
             self._memo[key] = build()

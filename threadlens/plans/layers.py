@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from threadlens.operators import features, reports, sentiment, silver, text
 from threadlens.plans.lake import Lake
+from threadlens.schemas import GOLD_SCHEMAS
+from threadlens.sources.tables import read_or_empty
 
 
 def silver_stories(lake: Lake) -> DataFrame:
@@ -45,6 +47,11 @@ def gold_sentiment_by_domain(lake: Lake) -> DataFrame:
         gold_comments_sentiment(lake), silver_stories(lake)))
 
 
+def gold_table(lake: Lake, name: str) -> DataFrame:
+    """A Gold table by name; one not yet written is empty, with its columns."""
+    return read_or_empty(lake.spark, lake.path("gold", name), GOLD_SCHEMAS[name], lake.fmt)
+
+
 def keywords(lake: Lake) -> DataFrame:
     """Long-form keywords of every Silver comment, stored for the keyword reports."""
     return lake.stored("silver", "comment_keywords", lambda: text.extract_keywords(
@@ -96,10 +103,11 @@ def items(lake: Lake) -> DataFrame:
 
 
 def resolved_comments(lake: Lake) -> DataFrame:
-    """Silver comment details with their root story and depth."""
+    """Silver comments with their root story, depth and measures; texts stay where they are."""
     from threadlens.operators.threads import resolve_story_id
     return lake.stored("silver", "comment_threads", lambda: resolve_story_id(
-        comment_details(lake), items(lake)))
+        comment_details(lake).select("id", "parent", "timestamp", "word_count", "quality_score",
+                                     "points"), items(lake)))
 
 
 def comment_sentences(lake: Lake) -> DataFrame:
@@ -109,7 +117,7 @@ def comment_sentences(lake: Lake) -> DataFrame:
 def comment_mentions(lake: Lake) -> DataFrame:
     """One row per entity mention of each labelled comment (nulls when none)."""
     from threadlens.operators import entities
-    keep = ("id", "author", "text_clean", "sentiment_result")
+    keep = ("id", "author", "sentiment_result")
     gaz = gazetteer(lake)
 
     def build():

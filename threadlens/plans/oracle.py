@@ -415,10 +415,16 @@ GROUP BY c.author, parent_author""",
 
 
 ORACLE_SQL.update({
-    "ingest_lag": _with(C) + """
+    "ingest_lag": f"""WITH first_live AS (
+  SELECT "timestamp", _ingested_at, text_clean FROM (
+    SELECT *, {_clean('text')} AS text_clean FROM bronze_comments
+    WHERE id IS NOT NULL AND NOT coalesce(deleted, false) AND NOT coalesce(dead, false))
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _batch_id, _kafka_offset, {COMMENT_TIES}) = 1)
+""" + """
 , lagged AS (
   SELECT epoch(_ingested_at) - epoch(strptime("timestamp", '%Y-%m-%d %H:%M:%S')) AS lag
-  FROM silver_comments WHERE "timestamp" IS NOT NULL AND _ingested_at IS NOT NULL),
+  FROM first_live
+  WHERE length(text_clean) > 0 AND "timestamp" IS NOT NULL AND _ingested_at IS NOT NULL),
 bucketed AS (
   SELECT CASE WHEN lag < 600 THEN 1 WHEN lag < 3600 THEN 2 WHEN lag < 21600 THEN 3
               WHEN lag < 86400 THEN 4 WHEN lag < 259200 THEN 5 ELSE 6 END AS bucket_order
@@ -439,3 +445,30 @@ FROM counted""",
 
 # After the merge the table equals a full rebuild of Silver comments.
 ORACLE_SQL["silver_upsert_increment"] = ORACLE_SQL["silver_comments_build"]
+
+
+LISTED_CTE = """
+listed AS (
+  SELECT snapshot_id, taken_at, unnest(ids) AS id, generate_subscripts(ids, 1) AS rank
+  FROM rank_snapshots)"""
+
+ORACLE_SQL["front_page_life"] = _with(SILVER_STORIES_CTE, LISTED_CTE) + """
+SELECT s.id, any_value(s.title) AS title, count(DISTINCT snapshot_id) AS snapshots,
+       min(taken_at) AS first_seen, max(taken_at) AS last_seen, CAST(min(rank) AS INTEGER) AS best_rank,
+       arg_min(taken_at, (rank, taken_at)) AS best_at,
+       CAST(floor((epoch(min(taken_at)) - epoch(strptime(any_value(s."timestamp"), '%Y-%m-%d %H:%M:%S')))
+                  / 60) AS BIGINT) AS minutes_to_front
+FROM listed JOIN silver_stories s USING (id) GROUP BY s.id"""
+
+ORACLE_SQL["story_history"] = f"""
+WITH copies AS (
+  SELECT * FROM bronze_stories WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, _kafka_offset, _batch_id ORDER BY {STORY_TIES}) = 1),
+compared AS (
+  SELECT *, row(title, url, text, score, descendants) AS state, lag(state) OVER w AS previous,
+         row_number() OVER w AS place
+  FROM copies WINDOW w AS (PARTITION BY id ORDER BY _kafka_offset, _batch_id)),
+changed AS (SELECT * FROM compared WHERE place = 1 OR state IS DISTINCT FROM previous)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, title, url, text, score, descendants,
+       _ingested_at AS valid_from, lead(_ingested_at) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY id ORDER BY place)"""

@@ -9,16 +9,18 @@ application read the stored table instead of recomputing it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_html, extract_domain
 from threadlens.operators import entities, feed, features, models, reports, sentiment, silver, text
-from threadlens.operators import threads
-from threadlens.operators.bronze import encode_messages
+from threadlens.operators import stories, threads
+from threadlens.operators.bronze import bad_messages, catch_up, encode_messages
 from threadlens.plans import layers, streams
 from threadlens.plans.lake import Lake
-from threadlens.schemas import GOLD_SCHEMAS
+from threadlens.schemas import COMMENT_ITEM, GOLD_SCHEMAS, STORY_ITEM
 from threadlens.sources import tables
 
 
@@ -72,8 +74,7 @@ def gold_read_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard's read of the Gold domain table (empty with its schema if unwritten)."""
     lake = _lake(spark, source_dir)
     layers.gold_sentiment_by_domain(lake)
-    return tables.read_or_empty(spark, lake.path("gold", "sentiment_by_domain"),
-                                GOLD_SCHEMAS["sentiment_by_domain"])
+    return layers.gold_table(lake, "sentiment_by_domain")
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,6 +83,36 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return run(spark, source_dir)
 
 
+def quarantine_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set aside topic records that can't become an item, with the reason, for repair."""
+    lake = _lake(spark, source_dir)
+    records = lake.source("story_messages").unionByName(lake.source("comment_messages"))
+    return lake.rebuilt("bronze", "quarantine", lambda: bad_messages(records))
+
+
+def bronze_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the topic records that Bronze lacks and drop rows written twice; the comments."""
+    lake = _lake(spark, source_dir)
+    lake.rebuilt("bronze", "stories", lambda: catch_up(
+        lake.source("bronze_stories"), lake.source("story_messages"), STORY_ITEM))
+    comments = lake.rebuilt("bronze", "comments", lambda: catch_up(
+        lake.source("bronze_comments"), lake.source("comment_messages"), COMMENT_ITEM))
+    return comments.drop("_ingested_at", "_batch_id")
+
+
+def gold_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and columns of each Gold table after a first batch build; unwritten ones are empty."""
+    lake = Lake(spark, source_dir, root=_lake(spark, source_dir).scratch("gold"))
+    for build in (layers.gold_comments_sentiment, layers.gold_entities, layers.gold_keywords,
+                  layers.gold_sentiment_by_domain):
+        build(lake)
+    read = [(name, layers.gold_table(lake, name)) for name in GOLD_SCHEMAS]
+    return reduce(DataFrame.unionByName, [
+        table.agg(F.count(F.lit(1)).alias("num_rows")).select(
+            F.lit(name).alias("table_name"), "num_rows",
+            F.array(*map(F.lit, table.columns)).alias("columns")) for name, table in read])
+
+
 # -- feed replay ---------------------------------------------------------------------------
 def feed_capture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the front-page poller: every captured item, where and under what story."""
@@ -112,6 +143,12 @@ def unseen_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.unseen_items(lake.source("rank_snapshots"), layers.items(lake))
 
 
+def front_page_life(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each story reached the front page, how high it rose and how long it stayed."""
+    lake = _lake(spark, source_dir)
+    return stories.front_page_life(lake.source("rank_snapshots"), layers.silver_stories(lake))
+
+
 # -- Silver -----------------------------------------------------------------------------------
 def silver_stories_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild Silver stories: one cleaned row per id with the link's domain."""
@@ -128,8 +165,9 @@ def silver_comments_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver comments by delay from event time to landing, to size stream watermarks."""
-    return reports.ingest_lag(layers.silver_comments(_lake(spark, source_dir)))
+    """Comments by delay from event time to first landing, to size stream watermarks."""
+    bronze = _lake(spark, source_dir).source("bronze_comments")
+    return reports.ingest_lag(silver.first_live_copies(bronze))
 
 
 def silver_upsert_increment(spark: SparkSession, source_dir: str,
@@ -156,6 +194,18 @@ def silver_comment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.silver_comment_stream(_lake(spark, source_dir))
 
 
+def story_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each story with the time it was current, stored as a table."""
+    lake = _lake(spark, source_dir)
+    return lake.rebuilt("silver", "story_history",
+                        lambda: stories.story_history(lake.source("bronze_stories")))
+
+
+def story_reposts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages posted more than once, whatever the form of their address."""
+    return stories.story_reposts(layers.silver_stories(_lake(spark, source_dir)))
+
+
 def clean_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The HTML cleaning and domain rules applied to raw web pages."""
     pages = _lake(spark, source_dir).source("pages")
@@ -348,7 +398,9 @@ def chunk_entities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def comment_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per mention in each Silver comment; one row of nulls when none."""
-    return layers.comment_mentions(_lake(spark, source_dir)).select(
+    lake = _lake(spark, source_dir)
+    texts = layers.silver_comments(lake).select("id", "text_clean")
+    return layers.comment_mentions(lake).join(texts, "id").select(
         "id", "author", "text_clean", "entity_text", "entity_type")
 
 
@@ -395,6 +447,13 @@ def thread_descendants(spark: SparkSession, source_dir: str) -> DataFrame:
     return threads.thread_descendants(layers.silver_stories(lake), layers.resolved_comments(lake))
 
 
+def late_comment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments by age of their story and its best rank, to decide how long threads stay open."""
+    lake = _lake(spark, source_dir)
+    return stories.late_comment_report(layers.silver_stories(lake), layers.resolved_comments(lake),
+                                       lake.source("rank_snapshots"))
+
+
 def story_comment_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Comment count, average words and average quality per root story."""
     return threads.story_comment_stats(layers.resolved_comments(_lake(spark, source_dir)))

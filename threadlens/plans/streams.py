@@ -6,9 +6,14 @@ resumes from where the last run stopped instead of starting over.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from threadlens.operators.sentiment import comments_sentiment
+from threadlens.operators.text import extract_keywords
 from threadlens.schemas import BRONZE_COMMENTS, SILVER_COMMENTS
 from threadlens.sources.streams import table_stream, topic_stream
 from threadlens.sources.tables import table_path
@@ -58,10 +63,34 @@ def _silver_source(lake: Lake) -> DataFrame:
     return table_stream(lake.spark, lake.path("stream", "silver_comments"), schema).drop("_epoch")
 
 
+def _derived_stream(lake: Lake, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``derive`` makes of each Silver micro-batch, stored and read on as a stream.
+
+    All joins are allowed within a micro-batch, so dictionaries may have any size. A retried
+    micro-batch replaces its own rows.
+    """
+    path = lake.path("stream", name)
+    shape = derive(lake.spark.createDataFrame([], SILVER_COMMENTS)).schema
+    schema = StructType(shape.fields + [StructField("_epoch", LongType())])
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        (derive(batch).withColumn("_epoch", F.lit(epoch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(path))
+
+    run_to_end(start(_silver_source(lake).writeStream.foreachBatch(write), _checkpoint(lake, name),
+                     once=True))
+    return table_stream(lake.spark, path, schema).drop("_epoch")
+
+
 def sentiment_real_time(lake: Lake) -> DataFrame:
     """5-minute tumbling sentiment windows appended to Gold as each window closes."""
     path = lake.path("gold", "sentiment_real_time")
-    out = windows.sentiment_windows(_silver_source(lake), lake.polarity())
+    polarity = lake.polarity()
+    if isinstance(polarity, dict):
+        out = windows.sentiment_windows(_silver_source(lake), polarity)
+    else:
+        out = windows.count_labels(_derived_stream(
+            lake, "labelled_comments", lambda batch: comments_sentiment(batch, polarity)))
     run_to_end(windows.stream_append_sink(out, path, _checkpoint(lake, "sentiment_real_time"),
                                           once=True))
     return lake.spark.read.parquet(path)
@@ -76,8 +105,13 @@ def keywords_real_time(lake: Lake, mode: str = "complete", min_len: int = 0) ->
     """
     name = "keywords_real_time" if mode == "complete" else f"keywords_real_time_{mode}"
     path = lake.path("gold", name)
-    out = windows.keyword_windows(_silver_source(lake), lake.stop_words(), lake.lemmas(),
-                                  min_len=min_len)
+    stops, lemmas = lake.stop_words(), lake.lemmas()
+    if isinstance(stops, list) and isinstance(lemmas, dict):
+        out = windows.keyword_windows(_silver_source(lake), stops, lemmas, min_len=min_len)
+    else:
+        out = windows.count_keywords(_derived_stream(
+            lake, "comment_keywords", lambda batch: extract_keywords(batch, stops, lemmas)),
+            min_len=min_len)
     sink = windows.stream_complete_sink if mode == "complete" else windows.stream_append_sink
     run_to_end(sink(out, path, _checkpoint(lake, name), once=True))
     return lake.spark.read.parquet(path)

@@ -28,8 +28,13 @@ def sentiment_windows(comments: DataFrame, polarity: dict[str, int], size: str =
                       delay: str = "10 minutes") -> DataFrame:
     """Tumbling-window label counts; in append mode a window appears once, when closed."""
     _require_inline(polarity)
-    scored = with_event_time(comments_sentiment(comments, polarity), delay)
-    counted = scored.groupBy(F.window("event_time", size).alias("window")).agg(*label_counts("_"))
+    return count_labels(comments_sentiment(comments, polarity), size, delay)
+
+
+def count_labels(scored: DataFrame, size: str = "5 minutes", delay: str = "10 minutes"
+                 ) -> DataFrame:
+    """Tumbling-window counts of comments that carry their label."""
+    counted = with_event_time(scored, delay).groupBy(F.window("event_time", size).alias("window")).agg(*label_counts("_"))
     return shape_windows(counted)
 
 
@@ -38,7 +43,13 @@ def keyword_windows(comments: DataFrame, stop_words: list[str], lemmas: dict[str
                     delay: str = "10 minutes", min_len: int = 0) -> DataFrame:
     """Sliding-window keyword occurrences; each occurrence falls in size/slide windows."""
     _require_inline(stop_words, lemmas)
-    words = with_event_time(extract_keywords(comments, stop_words, lemmas), delay)
+    return count_keywords(extract_keywords(comments, stop_words, lemmas), size, slide, delay, min_len)
+
+
+def count_keywords(keywords: DataFrame, size: str = "10 minutes", slide: str = "2 minutes",
+                   delay: str = "10 minutes", min_len: int = 0) -> DataFrame:
+    """Sliding-window counts of extracted keywords."""
+    words = with_event_time(keywords, delay)
     if min_len:
         words = words.where(F.length("keyword") >= min_len)
     counted = words.groupBy(F.window("event_time", size, slide).alias("window"), "keyword").agg(
