@@ -83,9 +83,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     total = keepers.agg(F.sum(F.col("_size") * F.col("_same"))).first()[0] or 0
     repeated = keepers.where((F.col("_same") > 1) & (F.col("_size") >= least_revisit_bytes))
     refers = F.when(F.col("_id").isNull() | (F.col("_id") != F.col("_kept")), F.col("_kept"))
-    records = (rows.join(repeated.select("_digest", "_kept"), "_digest", "left")
-               .select("_id", "_url", "_payload", refers.alias("_refers"))
-               .repartition(int(total // archive_bytes) + 1, "_id"))
+    # References are found without the payloads, which then move once, straight to their archive.
+    rows = rows.withColumn("_page", F.coalesce(F.col("_id").cast("string"), F.lit("")))
+    archive = (int(total // archive_bytes) + 1, "_page", "_digest")
+    revisits = (rows.select("_page", "_id", "_digest").join(repeated.select("_digest", "_kept"), "_digest")
+                .select("_page", "_digest", refers.alias("_refers")).where("_refers is not null").distinct())
+    records = (rows.repartition(*archive).join(revisits.repartition(*archive), ["_page", "_digest"], "left")
+               .select("_id", "_url", "_payload", "_refers"))
     dictionary = train_dictionary(pages.withColumn("_payload", F.col(payload_col).cast("string")), "_payload")
     address = re.sub(r"^(?:file:)?/+", "file:///", folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
