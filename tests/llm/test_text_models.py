@@ -79,6 +79,22 @@ def test_likelihood_prefers_texts_in_their_usual_order(spark):
     assert (got[3]["n_words"], got[3]["log_likelihood"], got[4]["mean_log_probability"]) == (0, 0.0, None)
 
 
+@pytest.mark.parametrize("frequent", [1, 1 << 18])
+def test_rare_words_are_less_likely_than_others_of_their_class(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "_FREQUENT", frequent)
+    # Made-up words; "\u00a0" parts words too.
+    texts = ["the often the\u00a0OFTEN the often the seldom"] * 2 + ["the often the once"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = language_model.corpus_vocabulary(docs, "text", 1, 1)
+    network = language_model.fit_network(docs, vocabulary, every=1)
+    asked = spark.createDataFrame(list(enumerate(["often", "seldom", "once", "never"])), "doc_id long, text string")
+    got = {r["doc_id"]: r["log_likelihood"]
+           for r in language_model.score_documents(asked, network, vocabulary).collect()}
+    share = {k: np.exp(got[k] - got[0]) * 7 / 10 for k in got}
+    assert share == pytest.approx({0: 0.7, 1: 0.2, 2: 0.1, 3: 0.1})
+    assert np.exp(got[0]) < 0.7
+
+
 def test_network_gradient_matches_differences():
     network = language_model.WindowNetwork.initial(6, 1, 3, 4, 1)
     padded, at = np.array([0, 1, 2, 3, 4, 5, 0]), np.arange(1, 6)

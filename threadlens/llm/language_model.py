@@ -4,12 +4,13 @@ A small network, written and trained in numpy, predicts each word from a window
 both sides of it. A document's score is the sum of the log-probabilities of its words, each
 given its neighbours; the mean per word compares documents of different lengths.
 
-The vocabulary comes from counts over the whole corpus; rarer words fall into hashed
-classes. Training takes its share of positions from every document: each task trains on
+The network predicts classes: the commonest words have one each, all others share hashed
+ones. The probability of a word is that of its class times the word's share of the class,
+from counts of every word of the corpus. Training takes its share of positions from every document: each task trains on
 its part, and the averaged weights start the next round.
 
 Defined cases: a null or blank text has no words, log-likelihood 0 and a null mean; words at
-an end of a text see padding; with an empty corpus nothing is learned and the result is
+an end of a text see padding; a word that the corpus lacks counts as seen once; with an empty corpus nothing is learned and the result is
 empty; rows with the same id are scored each on its own; other columns are ignored.
 """
 
@@ -24,27 +25,49 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.common import store
+
 _BATCH = 4096
+# The white space at which Python's split() parts words.
+_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
+# A word that makes up one in so many words of the corpus is counted in the vocabulary itself.
+_FREQUENT = 1 << 18
 # Rare words that a task remembers the class of.
 _TABLE_WORDS = 1 << 19
 
 
 class Vocabulary(dict):
-    """Class of each word: its own for common words, else one of ``tails`` hashed classes."""
+    """Number of each word.
+
+    Numbers below ``size`` are classes: 0 for padding, one for each of the ``common`` words and
+    ``tails`` hashed ones for rare words. ``frequent`` words have higher numbers. By number,
+    ``classes`` has the class and ``log_shares`` the logarithm of the word's share of it; for a
+    rare word the logarithm of its count is still to be added, which ``counts`` has.
+    """
 
-    def __init__(self, common: list[str], tails: int) -> None:
+    def __init__(self, common: list[str], tails: int, frequent: dict[str, int], class_words: list[int],
+                 counts: DataFrame | None = None) -> None:
         super().__init__({word: k + 1 for k, word in enumerate(common)})
-        self.common, self.tails = common, tails
+        self.common, self.tails, self.frequent, self.class_words = common, tails, frequent, class_words
+        self.counts = counts
         self.size = 1 + len(common) + tails
+        hashed = np.array([self._hashed(word) for word in frequent], np.int64)
+        self.update({word: self.size + k for k, word in enumerate(frequent)})
+        self.classes = np.append(np.arange(self.size), hashed)
+        whole = np.append(np.zeros(1 + len(common)), np.log(np.maximum(class_words, 1)))
+        self.log_shares = np.append(np.zeros(self.size), np.log(list(frequent.values()))) - whole[self.classes]
+
+    def _hashed(self, word: str) -> int:
+        return 1 + len(self.common) + crc32(word.encode("utf-8", "replace")) % self.tails
 
     def __missing__(self, word: str) -> int:
-        found = 1 + len(self.common) + crc32(word.encode("utf-8", "replace")) % self.tails
+        found = self._hashed(word)
         if len(self) < _TABLE_WORDS:
             self[word] = found
         return found
 
     def __reduce__(self):
-        return Vocabulary, (self.common, self.tails)
+        return Vocabulary, (self.common, self.tails, self.frequent, self.class_words)
 
 
 @dataclass
@@ -103,30 +126,39 @@ class WindowNetwork:
                 w[name] -= rate * slope / np.sqrt(squares[name] + 1e-8)
 
 
-def word_classes(texts: list[str | None], vocabulary: Vocabulary, side: int,
-                 limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Classes of all words with padding (class 0) between texts, their places and their texts.
+def word_numbers(texts: list[str | None], vocabulary: Vocabulary, side: int, limit: int = 1 << 20
+                 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]]:
+    """Numbers of all words of lower-case texts with padding (0) between texts, and the words'
+    places, texts and letters.
 
     Yields about ``limit`` words at a time.
     """
-    found, owners, sizes = [0] * side, [], []
+    found, owners, sizes, spelt = [0] * side, [], [], []
     for owner, text in enumerate(texts):
-        words = (text or "").lower().split()
+        words = (text or "").split()
         found += map(vocabulary.__getitem__, words)
         found += [0] * side
+        spelt += words
         owners.append(owner)
         sizes.append(len(words))
         if len(found) >= limit or owner == len(texts) - 1:
-            yield (padded := np.array(found)), np.flatnonzero(padded), np.repeat(owners, sizes)
-            found, owners, sizes = [0] * side, [], []
+            yield (numbers := np.array(found)), np.flatnonzero(numbers), np.repeat(owners, sizes), spelt
+            found, owners, sizes, spelt = [0] * side, [], [], []
 
 
 def corpus_vocabulary(docs: DataFrame, text_col: str, common: int, tails: int) -> Vocabulary:
-    """The ``common`` most frequent words of all texts."""
-    words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("word")).where("word <> ''")
-    top = (words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n"), "word").limit(common).collect())
-    return Vocabulary([r["word"] for r in top], tails)
+    """All words of all texts with their counts; the ``common`` most frequent have their own class."""
+    words = docs.select(F.explode(F.split(F.lower(text_col), _SPACE)).alias("word")).where("word <> ''")
+    counts = store(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    top = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(common).collect()}
+    class_words = [0] * tails
+    for tail, n in (counts.groupBy(F.crc32(F.col("word").cast("binary")) % tails).agg(F.sum("n")).collect()):
+        class_words[tail] = n
+    frequent = {r["word"]: r["n"] for r in counts.where(F.col("n") * _FREQUENT >= sum(class_words)).collect()
+                if r["word"] not in top}
+    for word, n in top.items():
+        class_words[crc32(word.encode("utf-8", "replace")) % tails] -= n
+    return Vocabulary(list(top), tails, frequent, class_words, counts)
 
 
 def fit_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", side: int = 2,
@@ -146,16 +178,16 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
             squares = {k: np.zeros_like(v) for k, v in own.weights.items()}
             learned = 0
             for batch in batches:
-                for padded, at, _ in word_classes(batch["text"].tolist(), vocabulary, side):
+                for numbers, at, _, _ in word_numbers(batch["text"].tolist(), vocabulary, side):
                     at = np.random.default_rng(turn).permutation(at[turn::every])
-                    own.learn(padded, at, squares, rate / (1 + turn))
+                    own.learn(vocabulary.classes[numbers], at, squares, rate / (1 + turn))
                     learned += len(at)
             if learned:
                 flat = np.concatenate([own.weights[name].ravel() for name in shapes]).astype(np.float64)
                 yield pd.DataFrame({"place": np.arange(len(flat)), "total": flat * learned, "words": learned})
         return run
 
-    texts = docs.select(F.col(text_col).alias("text"))
+    texts = docs.select(F.lower(text_col).alias("text"))
     for turn in range(rounds):
         averaged = (texts.mapInPandas(train(network, turn), "place long, total double, words long")
                     .groupBy("place").agg((F.sum("total") / F.sum("words")).alias("value")).toPandas())
@@ -172,15 +204,25 @@ def score_documents(docs: DataFrame, network: WindowNetwork, vocabulary: Vocabul
     """``id_col``, ``n_words``, ``log_likelihood`` and ``mean_log_probability`` of every document."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-            for padded, at, owner in word_classes(batch["text"].tolist(), vocabulary, network.side):
+            words, total, rare = np.zeros(len(batch), np.int64), np.zeros(len(batch)), [[] for _ in range(len(batch))]
+            for numbers, at, owner, spelt in word_numbers(batch["text"].tolist(), vocabulary, network.side):
+                own = numbers[at]
                 words += np.bincount(owner, minlength=len(batch))
-                total += np.bincount(owner, network.log_probabilities(padded, at), len(batch))
-            yield pd.DataFrame({"id": batch["id"], "n_words": words, "log_likelihood": total})
+                total += np.bincount(owner, network.log_probabilities(vocabulary.classes[numbers], at)
+                                     + vocabulary.log_shares[own], len(batch))
+                for k in np.flatnonzero((own > len(vocabulary.common)) & (own < vocabulary.size)).tolist():
+                    rare[owner[k]].append(spelt[k])
+            yield pd.DataFrame({"id": batch["id"], "n_words": words, "total": total, "rare": rare})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(score, f"id {kind}, n_words long, log_likelihood double")
+    scored = store(docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
+                   .mapInPandas(score, f"id {kind}, n_words long, total double, rare array<string>")
+                   .withColumn("row", F.monotonically_increasing_id()), "class-likelihoods")
+    counted = (scored.select("row", F.explode("rare").alias("word"))
+               .join(vocabulary.counts.where("n > 1"), "word")
+               .groupBy("row").agg(F.sum(F.log("n")).alias("log_counts")))
+    return (scored.join(counted, "row", "left")
+            .withColumn("log_likelihood", F.col("total") + F.coalesce("log_counts", F.lit(0.0)))
             .select(F.col("id").alias(id_col), "n_words", "log_likelihood",
                     F.try_divide("log_likelihood", "n_words").alias("mean_log_probability")))
 
