@@ -91,3 +91,21 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in found.collect()} == {(1, 7, False), (3, 7, True)}
     assert decontamination.find_leaks(benchmark.where(F.lit(False)).withColumnRenamed("item_id", "doc_id"),
                                       benchmark).collect() == []
+
+
+def leaks(spark, docs: list[str], items: list[str]) -> set[tuple]:
+    frame = lambda texts, name: spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
+    found = decontamination.find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    return {(r["doc_id"], r["item_id"], r["verbatim"]) for r in found}
+
+
+def test_leaks_in_items_whose_sentences_open_with_names(spark):
+    # Made-up questions and copies of them.
+    items = ["Alice has 5 apples. Bob has 7 pears. Carol eats 2 of them. How many are left?",
+             "The cat sat on my old chair. The dog lay under it all day long. The bird sang to both of them."]
+    docs = ["Listen. Dora has 8 apples. Emil has 3 pears. Frank eats 4 of them. How many are left? Bye",
+            f"so {items[0]}", "Dora has 8 pens. Emil sold 3 cars. Frank likes most of them. How are you?",
+            "The cat sat on my old chair. A dog lay under it all day long. The bird sang to both of them.",
+            "and alice has 5 apples, bob has 7 pears, carol eats 2 of them, how many are left?"]
+    assert {(d, i) for d, i, _ in leaks(spark, docs, items)} == {(0, 0), (1, 0), (3, 1), (4, 0)}
+    assert {(0, 0, False), (1, 0, True)} <= leaks(spark, docs, items)
