@@ -109,3 +109,13 @@ def test_leaks_in_items_whose_sentences_open_with_names(spark):
             "and alice has 5 apples, bob has 7 pears, carol eats 2 of them, how many are left?"]
     assert {(d, i) for d, i, _ in leaks(spark, docs, items)} == {(0, 0), (1, 0), (3, 1), (4, 0)}
     assert {(0, 0, False), (1, 0, True)} <= leaks(spark, docs, items)
+
+
+def test_leaks_of_items_with_few_plain_words(spark):
+    # Made-up questions and copies of them.
+    items = ["Mix 5 kg flour, 3 kg sugar, 2 l milk and 4 kg butter", "Who painted Mona Lisa in Paris in 1503?",
+             "小明有12个苹果，他吃了3个，还剩几个？"]
+    docs = [f"Well: {items[0]}. Then bake.", f"so {items[1]} Nobody knows", f"问题是这样的{items[2]}请回答",
+            "mix 7 kg flour, 9 kg sugar, 6 l milk and 8 kg butter", "Who painted Mona Vanna in Rome in 1515?",
+            "小明有15个苹果，他吃了4个，还剩几个？"]
+    assert leaks(spark, docs, items) == {(0, 0, True), (1, 1, True), (2, 2, True), (3, 0, False), (5, 2, False)}

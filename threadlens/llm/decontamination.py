@@ -10,8 +10,8 @@ document. Equal values mean a verbatim copy, other consistent values a re-parame
 question.
 
 Defined cases: null and blank texts and items match nothing; an item shorter than a window
-is one window of its own length; one of fewer than four plain words is too short to tell from
-chance and is not searched; items with equal texts
+is one window of its own length; one of fewer than four plain words is found by its literal
+words only; in scripts without spaces every letter counts as a word; items with equal texts
 are each reported; rows with the same document id are searched together; other columns are
 ignored.
 """
@@ -41,6 +41,9 @@ UNITS = frozenset(
 _NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*%?")
 _EDGE = re.compile(r"^\W+|\W+$")
 _SENTENCE_END = re.compile(r"[.!?:。！？：][\"')\]]*$")
+# A letter of a script without spaces, and the marks after it.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff][^\\w\\s]*")
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 # Words that a table holds before it is emptied, which bounds its memory.
@@ -84,7 +87,8 @@ def templates(texts: list[str | None], table: WordTable) -> Iterator[tuple[np.nd
     """Owner, position, value and placeholder of every word, about a million words at a time."""
     owners, sizes, found = [], [], []
     for owner, text in enumerate(texts):
-        words = (text or "").split()
+        text = text or ""
+        words = (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).split()
         owners.append(owner)
         sizes.append(len(words))
         found += map(table.__getitem__, words)
@@ -144,9 +148,7 @@ def _item_windows(window_words: int):
                         continue
                     words = min(window_words, len(values))
                     plain, either = np.sum(kinds == PLAIN), np.sum((kinds == PLAIN) | (kinds == OPENER))
-                    if either < LEAST_PLAIN:
-                        continue
-                    needs = [LEAST_PLAIN]
+                    needs = [0] if either < LEAST_PLAIN else [LEAST_PLAIN]
                     if plain == LEAST_PLAIN - 1 < either:
                         # With its opener read as a name, the item is one plain word short.
                         needs.append(plain)
