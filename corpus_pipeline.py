@@ -7,7 +7,7 @@ sources to target weights. A stage takes (spark, docs, source_dir); its result i
 as Parquet and read back as the input of the next one.
 
 Defined cases: an empty table stays empty; columns besides those of ``documents`` are kept;
-documents without an id can't be told apart and stay until the mix.
+rows with the same id or none are separate documents.
 """
 
 from __future__ import annotations
@@ -23,6 +23,15 @@ from threadlens.sources.tables import table_path
 LEAST_KNOWN = 0.3
 
 
+# Tells rows apart, whatever their ids.
+ROW = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored unique number of each row."""
+    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop texts without letters and texts in no language of the corpus."""
     model = language_id.fit_language_filters(docs)
@@ -34,9 +43,11 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    first = (simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct())
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    rows = with_row_keys(docs)
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = (simhash.near_duplicates(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
+             .groupBy("component_id").agg(F.min(by_id)[ROW].alias(ROW)))
+    return rows.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -54,18 +65,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir:
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark question, also with other numbers, names or units."""
     benchmark = spark.read.parquet(table_path(source_dir, "benchmark"))
-    leaks = decontamination.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    leaks = decontamination.find_leaks(rows, benchmark, ROW).select(ROW).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in the mix, with the words taken of each, its size and its source's target."""
     results = ["size", "source_size", "target", "taken"]
-    mix = (mixing.mix_sources(docs).where("taken > 0")
-           .groupBy("doc_id").agg(*[F.max(c).alias(c) for c in results])
-           .withColumnRenamed("doc_id", "_id"))
-    own = docs.drop(*results)
-    return own.join(mix, own["doc_id"].eqNullSafe(mix["_id"])).drop("_id")
+    # Made from the row's content, so that equal documents give an equal mix.
+    rows = docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("source", "text").alias("content")))
+    mix = (mixing.mix_sources(rows, ROW).where("taken > 0")
+           .groupBy(ROW).agg(*[F.max(c).alias(c) for c in results]))
+    return rows.drop(*results).join(mix, ROW).drop(ROW)
 
 
 STAGES = [

@@ -90,3 +90,22 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark):
     empty = docs.limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, source).collect() == [], name
+
+
+def test_pipeline_tells_rows_with_equal_ids_apart(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up texts; the first one is a benchmark question.
+    question = "how many of the red boats did the old captain sell before winter came"
+    river = "the river runs past the mill and the men work there until night falls on the town"
+    bread = "fresh bread was baked each morning by two sisters who never told anyone their recipe"
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(table_path(source, "benchmark"))
+    docs = spark.createDataFrame([(1, question, "s"), (1, river, "s"), (None, question + " at last", "s"), (None, bread, "s"),
+                                  (7, river, "s")], "doc_id long, text string, source string")
+    apart = corpus_pipeline.one_of_near_duplicates(spark, docs, source).collect()
+    assert {(1, question), (1, river), (None, bread)} <= {(r["doc_id"], r["text"]) for r in apart}
+    assert (7, river) not in {(r["doc_id"], r["text"]) for r in apart}
+    clean = corpus_pipeline.without_benchmark(spark, docs, source)
+    assert {(r["doc_id"], r["text"]) for r in clean.collect()} == {(1, river), (None, bread), (7, river)}
+    mixed = corpus_pipeline.mixed_sources(spark, clean, source).collect()
+    assert {(r["doc_id"], r["text"], r["size"]) for r in mixed} == {
+        (k, text, len(text.split())) for k, text in [(1, river), (None, bread), (7, river)]}
