@@ -27,6 +27,13 @@ def test_mix_meets_targets_without_exceeding_repeats(spark):
     assert mixing.mix_sources(frame.limit(0)).collect() == []
 
 
+def test_mix_takes_small_sources_in_full(spark):
+    rows = [(1, "w " * 5, "a"), (2, "w " * 10, "b"), (3, "w " * 4000, "c"), (4, "w " * 4000, "d")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["source"]: (r["target"], r["taken"]) for r in mixing.mix_sources(frame).collect()}
+    assert got["a"] == (15, 15) and got["b"] == (30, 30)
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     votes = {1: 53000, 2: 24000, 3: 23000, 4: 10, 5: 0}
     frame = spark.createDataFrame([(k, v, 7, 0) for k, v in votes.items()], "party int, votes long, seats long, all int")

@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns ``id_col``, ``source``, ``size`` (words), ``source_size``, ``target`` (words
     asked of the source) and ``taken`` (words taken, repeats counted). A source takes its
-    target to within ``block_words`` a shard, and no document is taken more than
+    target to within ``block_words`` a shard, or in full if that is all it may give, and no document is taken more than
     ``max_repeats`` times. Equal input and ``seed`` give an equal mix.
     """
     sized = store(docs.select(
@@ -118,11 +118,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                            F.ceil((F.col("source_size") + 1) / shard_words))))
     shards = apportion(
         placed.groupBy(KEY, "_shard").agg(
-            F.sum("size").alias("_shard_size"), F.first("_source_quota").alias("_source_quota")),
+            F.sum("size").alias("_shard_size"), F.first("_source_quota").alias("_source_quota"),
+            F.first(F.col("target") >= max_repeats * F.col("source_size")).alias("_capped")),
         "_shard", "_shard_size", "_source_quota", [KEY])
-    whole_blocks = F.floor(max_repeats * F.col("_shard_size") / block_words)
-    shards = shards.select(KEY, "_shard", "_shard_size",
-                           (F.least("quota", whole_blocks) * block_words).alias("_words"))
+    most = max_repeats * F.col("_shard_size")
+    shards = shards.select(KEY, "_shard", "_shard_size", F.when(F.col("_capped"), most).otherwise(
+        F.least(F.col("quota") * block_words, most)).alias("_words"))
 
     laid_out = (Window.partitionBy(KEY, "_shard").orderBy("_order", "_id", "size")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
