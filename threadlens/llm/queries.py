@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import (
-    decontamination, language_id, language_model, main_text, mixing, neighbours, simhash,
-    suffix_dedup, toxicity, warc)
+    decontamination, language_id, language_model, licenses, main_text, mixing, neighbours, search,
+    simhash, suffix_dedup, toxicity, warc)
 from threadlens.llm.common import id_bucket, new_folder
 from threadlens.sources.tables import table_path
 
@@ -92,3 +92,24 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that every document names or quotes.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the places of the
+    three plainest names; ``labels`` has those of all notices, ``score`` the best match.
+    """
+    found = licenses.license_spans(_table(spark, source_dir, "documents"))
+    base = F.filter("spans", lambda span: span["kind"] == "base")
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+    return found.withColumn("_base", base).select(
+        "doc_id", "n_words", F.size("_base").cast("long").alias("n_base"),
+        F.array_min("_base.start").alias("first_word"), F.array_max("_base.start").alias("last_word"),
+        labels(F.col("_base")).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.match"), F.lit(0.0)).alias("score"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
