@@ -14,6 +14,21 @@ COMMENT_FIELDS = [f.name for f in COMMENT_ITEM.fields]
 FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing after it.
+
+    Spark ignores what follows a value, so the text is read inside an array and inside an
+    object. Text after the value can close one of the two early, but not both.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "map<string,string>", STRICT)
+    return F.coalesce((F.size(in_array) == 2) & F.map_contains_key(in_object, "end"), F.lit(False))
+
+
 def parse_items(messages: DataFrame, schema=COMMENT_ITEM) -> DataFrame:
     """Parse each record's JSON value with a fixed item schema.
 
@@ -22,9 +37,7 @@ def parse_items(messages: DataFrame, schema=COMMENT_ITEM) -> DataFrame:
     partition and offset are kept either way.
     """
     text = F.col("value").cast("string")
-    # As the one element of an array, a value with text after the object doesn't parse.
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
-    parsed = F.when(alone, F.from_json(text, schema))
+    parsed = F.when(is_one_value(text), F.from_json(text, schema, STRICT))
     return messages.select(parsed.alias("_item"), F.col("partition"), F.col("offset"),
                            F.col("timestamp").alias("_produced_at")) \
         .select("_item.*", "partition", "offset", "_produced_at")
@@ -70,17 +83,17 @@ def transport_lineage(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({"partition": "_kafka_partition", "offset": "_kafka_offset"})
 
 
-def to_bronze(messages: DataFrame, schema, batch_id: Column, ingested_at: Column | None = None
-              ) -> DataFrame:
+def to_bronze(messages: DataFrame, schema, batch_id: Column, ingested_at: Column | None = None,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed, time-stamped rows of one load, in Bronze column order."""
     fields = [f.name for f in schema.fields]
     rows = transport_lineage(stamp_times(parse_items(messages, schema), ingested_at))
     return rows.select(*fields, "timestamp", "_ingested_at",
                        batch_id.cast("long").alias("_batch_id"),
-                       "_kafka_partition", "_kafka_offset")
+                       "_kafka_partition", "_kafka_offset", *keep)
 
 
-def encode_messages(items: DataFrame, topic: str, fields: list[str] | None = None) -> DataFrame:
+def encode_messages(items: DataFrame, topic: str | Column, fields: list[str] | None = None) -> DataFrame:
     """Items as topic records: the decimal id as key, the item as a JSON value.
 
     Null fields are left out of the JSON. Rows without an id are not published.
@@ -88,7 +101,7 @@ def encode_messages(items: DataFrame, topic: str, fields: list[str] | None = Non
     fields = fields or STORY_FIELDS
     value = F.to_json(F.struct(*[F.col(f) for f in fields]))
     return (items.where(F.col("id").isNotNull())
-            .select(F.lit(topic).alias("topic"),
+            .select((F.lit(topic) if isinstance(topic, str) else topic).alias("topic"),
                     F.encode(F.col("id").cast("string"), "UTF-8").alias("key"),
                     F.encode(value, "UTF-8").alias("value")))
 
@@ -100,14 +113,11 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     ``not_object`` and ``bad_id`` (absent, null or not a whole number of 64 bits).
     """
     text = F.col("value").cast("string")
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    # Followed by a second element, a value with text after it doesn't give two elements.
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", strict)
     reason = (F.when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
               .when(~F.is_valid_utf8(text), "encoding")
-              .when(F.coalesce(F.size(parts), F.lit(-1)) != 2, "syntax")
+              .when(~is_one_value(text), "syntax")
               .when(~text.rlike(r"^[ \t\r\n]*\{"), "not_object")
-              .when(F.from_json(text, "id long")["id"].isNull(), "bad_id"))
+              .when(F.from_json(text, "id long", STRICT)["id"].isNull(), "bad_id"))
     return (messages.select("topic", "partition", "offset", reason.alias("reason"), "value")
             .where("reason is not null"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.silver import dedup_by_id
 from threadlens.operators.threads import STORY
 
 
@@ -107,5 +108,12 @@ def feed_capture(snapshots: DataFrame, items: DataFrame, n_stories: int = 100,
                         F.col("_e.kind").alias("kind"), F.col("_e.story_id").alias("story_id"))
 
 
+def captured_items(captured: DataFrame, stories: DataFrame, comments: DataFrame) -> DataFrame:
+    """The newest copy of every captured item with all its fields, and the ``kind`` it was captured as."""
+    kinds = captured.select("id", "kind")
+    copies = stories.unionByName(comments, allowMissingColumns=True)
+    return dedup_by_id(copies.join(kinds.select("id"), "id", "left_semi")).join(kinds, "id")
+
+
 def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
     return df.checkpoint(eager=True) if checkpoint else df

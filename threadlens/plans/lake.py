@@ -30,6 +30,19 @@ def _digest(source_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(source_dir.rstrip("/")).encode()).hexdigest()[:12]
 
 
+def source_mark(spark: SparkSession, source_dir: str) -> tuple:
+    """Time, size and number of files of every source table, to tell whether one has changed."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return ()
+    marks = []
+    for table in files.listStatus(folder):
+        held = files.getContentSummary(table.getPath())
+        marks.append((table.getPath().getName(), table.getModificationTime(), held.getLength(), held.getFileCount()))
+    return tuple(sorted(marks))
+
+
 class Lake:
     """Source folder plus the stored layers derived from it."""
 
@@ -50,11 +63,14 @@ class Lake:
         self.bronze_paths.update(bronze_paths or {})
         self._built: set[str] = set()
         self._memo: dict = {}
+        self._mark: tuple | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> "Lake":
         """The lake of ``source_dir`` for this application, created on first use.
 
+        Once a source table has changed, stored layers are built anew when next read.
+
         With the setting ``spark.threadlens.root`` tables and stream checkpoints live in that
         shared folder, and streams of a later application resume there. Without it each
         application starts afresh in its own checkpoint folder.
@@ -65,6 +81,10 @@ class Lake:
         if lake is None or lake.spark is not spark:
             root = f"{durable.rstrip('/')}/{_digest(source_dir)}" if durable else None
             lake = cls._open[key] = cls(spark, source_dir, root)
+        mark = source_mark(spark, source_dir)
+        if mark != lake._mark:
+            lake.refresh()
+            lake._mark = mark
         return lake
 
     def refresh(self) -> None:
@@ -102,11 +122,15 @@ class Lake:
             self._built.add(path)
         return table_scan(self.spark, path, self.fmt)
 
+    def forget(self, layer: str, name: str) -> "Lake":
+        """Have a stored table written anew when it is next asked for."""
+        self._built.discard(self.path(layer, name))
+        return self
+
     def rebuilt(self, layer: str, name: str, build: Callable[[], DataFrame],
                 partition_by: list[str] | None = None) -> DataFrame:
         """Like :meth:`stored`, but written anew on every call."""
-        self._built.discard(self.path(layer, name))
-        return self.stored(layer, name, build, partition_by)
+        return self.forget(layer, name).stored(layer, name, build, partition_by)
 
     def memo(self, key: str, build: Callable):
         if key not in self._memo:

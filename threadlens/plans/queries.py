@@ -11,17 +11,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_html, extract_domain
 from threadlens.operators import entities, feed, features, models, reports, sentiment, silver, text
-from threadlens.operators import stories, threads
+from threadlens.operators import influence, stories, threads, topics
+from threadlens.operators.thread_view import thread_view as view_threads
 from threadlens.operators.bronze import bad_messages, catch_up, encode_messages
 from threadlens.plans import layers, streams
 from threadlens.plans.lake import Lake
-from threadlens.schemas import COMMENT_ITEM, GOLD_SCHEMAS, STORY_ITEM
+from threadlens.schemas import COMMENT_ITEM, GOLD_SCHEMAS, ITEM, STORY_ITEM
 from threadlens.sources import tables
+from threadlens.sources.records import publish, published_records
 
 
 def _lake(spark: SparkSession, source_dir: str) -> Lake:
@@ -113,6 +115,33 @@ def gold_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
             F.array(*map(F.lit, table.columns)).alias("columns")) for name, table in read])
 
 
+def purge_deleted_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the words of comments deleted after landing from Bronze, Silver and Gold; one row each.
+
+    The job keeps its own copy of the three tables, so other reports don't change.
+    """
+    from threadlens.plans.purge import purge_deleted_comments as run
+    return run(Lake(spark, source_dir, root=f"{_lake(spark, source_dir).root}/purged"))
+
+
+def publish_captured_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish what the front-page poller captures as keyed JSON records; the published records.
+
+    Running it again publishes only items captured since.
+    """
+    lake = _lake(spark, source_dir)
+    captured = feed.feed_capture(lake.source("rank_snapshots"), layers.items(lake))
+    items = feed.captured_items(captured, lake.source("bronze_stories"), lake.source("bronze_comments"))
+    target, topics_used = lake.path("published", "records"), ("stories", "comments")
+    publish(encode_messages(items, F.when(F.col("kind") == "story", "stories").otherwise("comments"),
+                            ITEM.fieldNames()), target, topics_used)
+    return reduce(DataFrame.unionByName, [
+        published_records(spark, target, topic).select(
+            F.lit(topic).alias("topic"), F.col("key").cast("string").alias("key"),
+            F.from_json(F.col("value").cast("string"), ITEM).alias("_item")).select("topic", "key", "_item.*")
+        for topic in topics_used])
+
+
 # -- feed replay ---------------------------------------------------------------------------
 def feed_capture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the front-page poller: every captured item, where and under what story."""
@@ -289,7 +318,7 @@ def keyword_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 50 most frequent keywords, stored as the Gold keywords table."""
-    return layers.gold_keywords(_lake(spark, source_dir))
+    return layers.gold_keywords(_lake(spark, source_dir).forget("gold", "keywords"))
 
 
 def embed_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,12 +330,12 @@ def embed_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- sentiment ---------------------------------------------------------------------------------
 def gold_comments_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every Silver comment labelled pos, neg or neutral by the lexicon; stored in Gold."""
-    return layers.gold_comments_sentiment(_lake(spark, source_dir))
+    return layers.gold_comments_sentiment(_lake(spark, source_dir).forget("gold", "comments_sentiment"))
 
 
 def gold_sentiment_by_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which link domains draw the most positive direct discussion (top 20 by volume)."""
-    return layers.gold_sentiment_by_domain(_lake(spark, source_dir))
+    return layers.gold_sentiment_by_domain(_lake(spark, source_dir).forget("gold", "sentiment_by_domain"))
 
 
 def author_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,7 +386,7 @@ def domain_sentiment_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sentiment_windows_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch 5-minute sentiment windows over every comment, late ones included."""
-    return layers.sentiment_windows_backfill(_lake(spark, source_dir))
+    return layers.sentiment_windows_backfill(_lake(spark, source_dir).forget("gold", "sentiment_windows_backfill"))
 
 
 def sentiment_real_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,7 +435,7 @@ def comment_entities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mentions per entity text and type, stored as the Gold entities table."""
-    return layers.gold_entities(_lake(spark, source_dir))
+    return layers.gold_entities(_lake(spark, source_dir).forget("gold", "entities"))
 
 
 def entity_type_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -441,6 +470,25 @@ def reply_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return threads.reply_pairs(layers.silver_comments(lake), layers.items(lake))
 
 
+def thread_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each story's discussion as a reader sees it: its comments in display order with their level."""
+    lake = _lake(spark, source_dir)
+    return view_threads(layers.silver_comments(lake), layers.resolved_comments(lake), layers.items(lake))
+
+
+def author_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Influence of each author by the replies they draw; replies of influential authors count more."""
+    lake = _lake(spark, source_dir)
+    return influence.author_influence(influence.reply_graph(
+        layers.silver_comments(lake), layers.silver_stories(lake)))
+
+
+def discussion_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recurring subjects of the comments, each with its most typical keywords and its size."""
+    found, _ = topics.discussion_topics(layers.keywords(_lake(spark, source_dir)))
+    return found
+
+
 def thread_descendants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Direct and whole-thread comment counts of every story, beside ``descendants``."""
     lake = _lake(spark, source_dir)
@@ -515,11 +563,16 @@ def embed_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.embed_comments(layers.silver_comments(_lake(spark, source_dir)))
 
 
+def held_out(item: str) -> Column:
+    """Two in eleven comments are kept from training, to measure quality on them."""
+    return F.pmod(F.col(item), F.lit(11)) < 2
+
+
 def train_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A classifier trained on the hand labels (ids not divisible by 5), for every comment."""
+    """A classifier trained on the hand labels that aren't held out, for every comment."""
     lake = _lake(spark, source_dir)
     comments = layers.silver_comments(lake)
-    labelled = comments.join(lake.source("sentiment_labels"), "id").where(F.col("id") % 5 != 0)
+    labelled = comments.join(lake.source("sentiment_labels"), "id").where(~held_out("id"))
     if labelled.limit(1).count() == 0:
         # Nothing to learn from: every comment gets the uninformative label.
         return comments.select("id", F.lit("neutral").alias("sentiment_result"))
@@ -528,7 +581,7 @@ def train_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def train_entity_tagger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A token tagger trained on gazetteer tags (ids not divisible by 5), for every token."""
+    """A token tagger trained on gazetteer tags of comments that aren't held out, for every token."""
     lake = _lake(spark, source_dir)
     gaz = layers.gazetteer(lake)
     if isinstance(gaz, entities.Gazetteer):
@@ -537,7 +590,7 @@ def train_entity_tagger(spark: SparkSession, source_dir: str) -> DataFrame:
         rows = models.token_features(layers.comment_sentences(lake)).join(
             layers.tag_entities(lake).drop("token"), ["id", "sentence_pos", "token_pos"])
     rows = lake.stored("silver", "token_features", lambda: rows)
-    train = rows.where(F.col("id") % 5 != 0)
+    train = rows.where(~held_out("id"))
     if train.limit(1).count() == 0:
         # Nothing to learn from: every token is tagged outside any entity.
         return rows.select("id", "sentence_pos", "token_pos", F.lit("O").alias("tag"))

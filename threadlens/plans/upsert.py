@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadlens.operators.silver import silver_comments, upsert_comments, valid_ids
 from threadlens.sources.tables import table_scan
@@ -17,13 +18,14 @@ from threadlens.sources.tables import table_scan
 RANGE = "_id_range"
 
 
-def _with_range(df: DataFrame, range_size: int) -> DataFrame:
+def with_range(df: DataFrame, range_size: int = 1_000_000) -> DataFrame:
+    """Add the id range that a row is stored in."""
     return df.withColumn(RANGE, F.floor(F.col("id") / F.lit(range_size)).cast("long"))
 
 
 def build_table(bronze: DataFrame, path: str, range_size: int = 1_000_000) -> None:
     """Write Silver comments of ``bronze`` as a range-partitioned table."""
-    (_with_range(silver_comments(bronze), range_size).write.mode("overwrite")
+    (with_range(silver_comments(bronze), range_size).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(RANGE).parquet(path))
 
 
@@ -36,21 +38,27 @@ def merge_increment(spark: SparkSession, path: str, increment: DataFrame, histor
     table cannot be overwritten while it is read, then swapped in by partition.
     Merging the same increment again changes nothing.
     """
-    touched = _with_range(valid_ids(increment).select("id").distinct(), range_size)
+    touched = with_range(valid_ids(increment).select("id").distinct(), range_size)
     ranges = touched.select(RANGE).distinct()
     current = table_scan(spark, path)
     affected = current.join(ranges, RANGE, "left_semi").drop(RANGE)
     merged = upsert_comments(affected, increment, history)
-    _with_range(merged, range_size).write.mode("overwrite").partitionBy(RANGE).parquet(staging)
-    staged = table_scan(spark, staging, schema=current.schema)
-    emptied = (current.select(RANGE).join(ranges, RANGE, "left_semi")
-               .join(staged.select(RANGE), RANGE, "left_anti"))
-    mode = "dynamic"
-    if emptied.limit(1).count():
-        # Replacing partitions leaves a range without new rows as it was, so write all ranges.
-        whole = staged.unionByName(current.join(ranges, RANGE, "left_anti").select(staged.columns))
-        whole.write.mode("overwrite").partitionBy(RANGE).parquet(f"{staging}-whole")
-        staged, mode = table_scan(spark, f"{staging}-whole", schema=current.schema), "static"
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", mode).partitionBy(RANGE).parquet(path))
+    replace_ranges(spark, path, with_range(merged, range_size), ranges, staging)
     return table_scan(spark, path, schema=current.schema).drop(RANGE)
+
+
+def replace_ranges(spark: SparkSession, path: str, rows: DataFrame, ranges: DataFrame, staging: str) -> None:
+    """Replace the id ``ranges`` of the table at ``path`` by ``rows``; all other files stay.
+
+    The rows are staged first, since a table cannot be overwritten while it is read. A range
+    without new rows gets an empty file.
+    """
+    shape = table_scan(spark, path).schema
+    rows.write.mode("overwrite").partitionBy(RANGE).parquet(staging)
+    staged = table_scan(spark, staging, schema=shape)
+    emptied = (ranges.where(F.col(RANGE).isNotNull()).distinct()
+               .join(staged.select(RANGE).distinct(), RANGE, "left_anti").collect())
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(path)
+    nothing = spark.createDataFrame([], StructType([f for f in shape if f.name != RANGE]))
+    for row in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path}/{RANGE}={row[0]}")

@@ -22,6 +22,13 @@ COMMENT_ITEM = _struct(
     ("text", StringType()), ("parent", LongType()), ("kids", ArrayType(LongType())),
     ("deleted", BooleanType()), ("dead", BooleanType()))
 
+# The fields of stories and comments together.
+ITEM = _struct(
+    ("id", LongType()), ("type", StringType()), ("by", StringType()), ("time", LongType()),
+    ("title", StringType()), ("url", StringType()), ("text", StringType()),
+    ("score", IntegerType()), ("descendants", IntegerType()), ("parent", LongType()),
+    ("kids", ArrayType(LongType())), ("deleted", BooleanType()), ("dead", BooleanType()))
+
 # Records as a Kafka source delivers them.
 MESSAGE = _struct(
     ("key", BinaryType()), ("value", BinaryType()), ("topic", StringType()),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from threadlens.session import shared_dir
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of a table stored as ``<base>/<name>.parquet``."""
@@ -80,3 +84,13 @@ def layer_counts(**tables: DataFrame) -> DataFrame:
     for part in parts[1:]:
         unioned = unioned.unionByName(part)
     return unioned.groupBy("table_name").agg(F.count("_one").alias("num_rows"))
+
+
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    Later steps then depend on files that outlive a lost executor, not on a long lineage.
+    """
+    path = f"{shared_dir(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

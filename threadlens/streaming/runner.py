@@ -42,6 +42,23 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _on_storage(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, jvm_path = _on_storage(spark, path)
+    return files.exists(jvm_path)
+
+
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and isn't empty."""
+    files, jvm_path = _on_storage(spark, path)
+    return files.exists(jvm_path) and len(files.listStatus(jvm_path)) > 0
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that a stream can watch before anything is written to it."""
+    files, jvm_path = _on_storage(spark, path)
+    files.mkdirs(jvm_path)

@@ -59,17 +59,17 @@ def count_keywords(keywords: DataFrame, size: str = "10 minutes", slide: str = "
 
 
 def stream_append_sink(stream: DataFrame, path: str, checkpoint: str, once: bool = False,
-                       fmt: str = "parquet") -> StreamingQuery:
+                       fmt: str = "parquet", processing_time: str | None = None) -> StreamingQuery:
     """Append rows as they become final; the file sink commits each batch once."""
     writer = stream.writeStream.outputMode("append").format(fmt).option("path", path)
-    return start(writer, checkpoint, once=once)
+    return start(writer, checkpoint, once=once, processing_time=processing_time)
 
 
 def stream_complete_sink(stream: DataFrame, path: str, checkpoint: str, once: bool = False,
-                         fmt: str = "parquet") -> StreamingQuery:
+                         fmt: str = "parquet", processing_time: str | None = None) -> StreamingQuery:
     """Replace the whole table with the full result on every trigger."""
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.format(fmt).mode("overwrite").save(path)
 
     writer = stream.writeStream.outputMode("complete").foreachBatch(replace)
-    return start(writer, checkpoint, once=once)
+    return start(writer, checkpoint, once=once, processing_time=processing_time)
