@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import numpy as np
 
 import corpus_pipeline
 from threadlens.llm import main_text, mixing, neighbours, warc
+from threadlens.session import shared_dir
 from threadlens.sources.tables import table_path
 
 
@@ -99,6 +101,21 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark):
         assert stage(spark, empty, source).collect() == [], name
 
 
+def test_pipeline_leaves_only_its_result(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    text = "the boats of the harbour leave early and come back late with the evening tide"
+    spark.createDataFrame([(1, "what is the name of the largest boat in the harbour")], "item_id long, text string"
+                          ).write.parquet(table_path(source, "benchmark"))
+    spark.createDataFrame([(k, f"{text} {k}", "en", "s") for k in range(4)], "doc_id long, text string, lang string, source string"
+                          ).write.parquet(table_path(source, "documents"))
+    folder, tables = shared_dir(spark), spark.catalog.listTables()
+    before = set(os.listdir(folder.removeprefix("file:")))
+    kept = corpus_pipeline.run(spark, source)
+    assert kept.count() > 0
+    left = set(os.listdir(folder.removeprefix("file:"))) - before
+    assert len(left) == 1 and left.pop().startswith("source-mix") and spark.catalog.listTables() == tables
+
+
 def test_pipeline_tells_rows_with_equal_ids_apart(spark):
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up texts; the first one is a benchmark question.

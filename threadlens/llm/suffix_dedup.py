@@ -24,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import new_folder, store
+from threadlens.llm.common import new_folder, remove_folder, store, when_done
 
 # Bytes hashed at a time; a place within them fits in _PLACE_BITS.
 _CHUNK_BYTES = 1 << 20
@@ -158,22 +158,33 @@ def judged(entries: DataFrame) -> DataFrame:
 class LevelledIndex:
     """Suffix arrays of all batches so far; sizes double from level to level."""
 
-    def __init__(self) -> None:
-        self.levels: list[tuple[int, DataFrame]] = []
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.levels: list[tuple[int, str, DataFrame]] = []
 
     def scan(self, entries: DataFrame) -> DataFrame:
         """Judge a batch by merging it with every level."""
-        for _, level in self.levels:
+        for *_, level in self.levels:
             entries = entries.unionByName(level)
         return judged(entries)
 
     def add(self, entries: DataFrame) -> None:
         """Take in the first entries of a batch; equal levels merge."""
-        size = 1
+        size, merged = 1, []
         while self.levels and self.levels[-1][0] == size:
-            entries = entries.unionByName(self.levels.pop()[1])
+            _, folder, level = self.levels.pop()
+            merged.append(folder)
+            entries = entries.unionByName(level)
             size *= 2
-        self.levels.append((size, store(entries.sortWithinPartitions("key", "block"), "suffix-array")))
+        folder = new_folder(self.spark, "suffix-array")
+        self.levels.append((size, folder, store(entries.sortWithinPartitions("key", "block"), "", folder)))
+        for old in merged:
+            remove_folder(self.spark, old)
+
+    def close(self) -> None:
+        """Remove the levels' files."""
+        while self.levels:
+            remove_folder(self.spark, self.levels.pop()[1])
 
 
 def _spans(data: bytes, places: np.ndarray, length: int, whole_characters: bool) -> list[tuple[int, int]]:
@@ -234,26 +245,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
      .withColumn("row", F.monotonically_increasing_id())
      .write.bucketBy(buckets, "row").option("compression", "zstd")
      .option("path", new_folder(spark, "passages")).saveAsTable(table))
+    when_done(lambda: spark.sql(f"DROP TABLE IF EXISTS {table}"))
     texts = spark.table(table)
     long_enough = texts.where(F.octet_length("text") >= length)
 
     marks = [n / batches for n in range(1, batches)]
     cuts = texts.agg(F.percentile_approx("doc", F.array(*map(F.lit, marks)), 1000)).first()[0] if marks else None
     edges = [None, *sorted(set(cuts or [])), None]
-    index, found = LevelledIndex(), []
+    index, found = LevelledIndex(spark), []
     for low, high in zip(edges[:-1], edges[1:]):
         batch = long_enough
         batch = batch if low is None else batch.where(F.col("doc") > low)
         batch = batch if high is None else batch.where(F.col("doc") <= high)
         entries = batch.select("doc", "row", "text").mapInPandas(_entries(anchor_bytes, length), ENTRY)
         result = index.scan(entries)
-        if high is None:
-            found.append(store(result.where(F.col("kind") != FIRST).select("doc", "row", "place", "kind"), "passages"))
-        else:
-            result = store(result, "passages")
-            found.append(result.where(F.col("kind") != FIRST).select("doc", "row", "place", "kind"))
+        folder = new_folder(spark, "judged-passages")
+        if high is not None:
+            result = store(result, "", folder)
             is_new = F.lit(True) if low is None else F.col("doc") > low
             index.add(result.where((F.col("kind") != REPEATED) & is_new).drop("kind"))
+        found.append(store(result.where(F.col("kind") != FIRST).select("doc", "row", "place", "kind"), "passages"))
+        remove_folder(spark, folder)
+    index.close()
 
     repeated = []
     for k in (length - 7, length):
