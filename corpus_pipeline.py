@@ -12,11 +12,13 @@ rows with the same id or none are separate documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm import decontamination, language_id, mixing, simhash, suffix_dedup
-from threadlens.llm.common import store
+from threadlens.llm.common import leaving_nothing, new_folder, remove_folder, store
+from threadlens.operators.dictionaries import bounded_broadcast
 from threadlens.sources.tables import table_path
 
 # Least share of a text's n-grams that its language must know.
@@ -27,9 +29,31 @@ LEAST_KNOWN = 0.3
 ROW = "_row_key"
 
 
+# Rows that may be sent to every executor: a number each (about 16 bytes), or the words taken of a document.
+MOST_KEYS, MOST_RESULTS = 2_000_000, 500_000
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored unique number of each row."""
-    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with a unique number of each row, which stays the same whenever they are read.
+
+    For documents read from files it is made of the file's place among all files and the row's
+    place in the file; others are numbered and stored.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+        files = placed.select("_file").distinct()
+    except AnalysisException:
+        return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    # One row per file.
+    order = F.row_number().over(Window.orderBy("_file"))
+    numbers = store(files.select("_file", order.cast("long").alias("_number")), "document-files")
+    return (placed.join(bounded_broadcast(numbers), "_file")
+            .withColumn(ROW, F.shiftleft("_number", 40) + F.col("_at")).drop("_file", "_at", "_number"))
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose key is in ``dropped``; texts move only if these are very many."""
+    return rows.join(bounded_broadcast(store(dropped.select(ROW), "dropped-rows"), MOST_KEYS), ROW, "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -44,10 +68,13 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     rows = with_row_keys(docs)
+    members = store(simhash.near_duplicates(rows, ROW).select(ROW, "component_id")
+                    .join(rows.select(ROW, "doc_id"), ROW), "near-duplicates")
     by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = (simhash.near_duplicates(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
-             .groupBy("component_id").agg(F.min(by_id)[ROW].alias(ROW)))
-    return rows.join(first, ROW, "left_semi").select(docs.columns)
+    first = (members.groupBy("component_id").agg(F.min(by_id)[ROW].alias("_first"), F.count(F.lit(1)).alias("_size"))
+             .where("_size > 1"))
+    others = members.join(first, "component_id").where(F.col(ROW) != F.col("_first"))
+    return without_rows(rows, others).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -66,8 +93,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Drop documents that hold a benchmark question, also with other numbers, names or units."""
     benchmark = spark.read.parquet(table_path(source_dir, "benchmark"))
     rows = with_row_keys(docs)
-    leaks = decontamination.find_leaks(rows, benchmark, ROW).select(ROW).distinct()
-    return rows.join(leaks, ROW, "left_anti").select(docs.columns)
+    return without_rows(rows, decontamination.find_leaks(rows, benchmark, ROW).select(ROW).distinct()).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -77,6 +103,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     rows = docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("source", "text").alias("content")))
     mix = (mixing.mix_sources(rows, ROW).where("taken > 0")
            .groupBy(ROW).agg(*[F.max(c).alias(c) for c in results]))
+    mix = bounded_broadcast(store(mix, "taken-documents"), MOST_RESULTS)
     return rows.drop(*results).join(mix, ROW).drop(ROW)
 
 
@@ -90,8 +117,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The mixed corpus made from the ``documents`` of ``source_dir``."""
-    docs = spark.read.parquet(table_path(source_dir, "documents"))
+    """The mixed corpus made from the ``documents`` of ``source_dir``.
+
+    Once a stage's result is written, its intermediate files and the result before are removed.
+    """
+    docs, last = spark.read.parquet(table_path(source_dir, "documents")), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        folder = new_folder(spark, name.replace(" ", "-"))
+        with leaving_nothing():
+            result = store(stage(spark, docs, source_dir), name, folder)
+        if last is not None:
+            remove_folder(spark, last)
+        docs, last = result, folder
     return docs
