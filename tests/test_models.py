@@ -49,9 +49,9 @@ def test_sentiment_classifier_beats_majority_on_held_out(spark):
     assert out.count() == layers.silver_comments(lake).count()
     assert {r[0] for r in out.select("sentiment_result").distinct().collect()} <= {"pos", "neg", "neutral"}
     labels = lake.source("sentiment_labels")
-    test = out.join(labels, "id").where(F.col("id") % 5 == 0)
+    test = out.join(labels, "id").where(F.col("id") % 11 < 2)
     acc = test.agg(F.avg((F.col("label") == F.col("sentiment_result")).cast("double"))).first()[0]
-    train = labels.join(out.select("id"), "id").where(F.col("id") % 5 != 0)
+    train = labels.join(out.select("id"), "id").where(F.col("id") % 11 >= 2)
     majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
     base = test.agg(F.avg((F.col("label") == majority).cast("double"))).first()[0]
     assert acc >= 0.60 and acc >= base + 0.15, (acc, base)
@@ -62,7 +62,7 @@ def test_sentiment_classifier_beats_majority_on_held_out(spark):
 def test_entity_tagger_f1_on_held_out(spark):
     src = data_dir("sf0.1")
     pred = queries.train_entity_tagger(spark, src).withColumnRenamed("tag", "pred")
-    gold = queries.tag_entities(spark, src).where(F.col("id") % 5 == 0)
+    gold = queries.tag_entities(spark, src).where(F.col("id") % 11 < 2)
     j = gold.join(pred, ["id", "sentence_pos", "token_pos"])
     assert j.count() == gold.count()
     s = j.agg(F.count_if((F.col("tag") != "O") & (F.col("tag") == F.col("pred"))).alias("tp"),

@@ -40,21 +40,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def lexicon(words: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS) -> dict[str, int]:
-    """``word -> polarity`` with words lower-cased."""
-    return {r["word"].lower(): int(r["polarity"])
-            for r in collect_bounded(words.select("word", "polarity"), max_rows)}
+    """``word -> polarity`` with words lower-cased; a word listed repeatedly adds its polarities."""
+    return {r["word"]: int(r["polarity"]) for r in collect_bounded(polarities(words), max_rows)}
+
+
+def polarities(words: DataFrame) -> DataFrame:
+    """``word, polarity`` with each lower-cased word once."""
+    return (words.where(F.col("word").isNotNull() & F.col("polarity").isNotNull())
+            .groupBy(F.lower("word").alias("word")).agg(F.sum("polarity").alias("polarity")))
+
+
+def base_forms(forms: DataFrame) -> DataFrame:
+    """``form, lemma`` with each form once; of several lemmas the first in code-point order counts."""
+    return forms.where("form is not null").groupBy("form").agg(F.min("lemma").alias("lemma")).where("lemma is not null")
 
 
 def word_set(words: DataFrame, column: str = "word",
              max_rows: int = MAX_DICTIONARY_ROWS) -> list[str]:
     """Distinct lower-cased words of a one-column list."""
-    return sorted({r[0].lower() for r in collect_bounded(words.select(column), max_rows)})
+    return sorted({r[0].lower() for r in collect_bounded(words.select(column).dropna(), max_rows)})
 
 
 def lemma_map(forms: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS) -> dict[str, str]:
     """``form -> lemma``, both as written."""
     return {r["form"]: r["lemma"]
-            for r in collect_bounded(forms.select("form", "lemma"), max_rows)}
+            for r in collect_bounded(base_forms(forms), max_rows)}
 
 
 def map_literal(mapping: dict):

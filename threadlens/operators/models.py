@@ -210,6 +210,12 @@ class LexiconSentiment(Transformer, DefaultParamsReadable, DefaultParamsWritable
                              lexicon_label(F.col(self.getOrDefault("inputCol")), polarity))
 
 
+def keyword_weights(num_features: int = 1 << 14) -> Pipeline:
+    """TF-IDF of comments whose keywords have been extracted before."""
+    return Pipeline(stages=[HashingTF(inputCol="keywords", outputCol="_tf", numFeatures=num_features),
+                            IDF(inputCol="_tf", outputCol="features")])
+
+
 def text_pipeline(stop_words: list[str], lemmas: dict[str, str], polarity: dict[str, int],
                   num_features: int = 1 << 14) -> Pipeline:
     """Keywords, lexicon label and keyword TF-IDF as one pipeline.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import half_up_share, tokens
 from threadlens.operators.bronze import utc_timestamp
-from threadlens.operators.dictionaries import map_literal
+from threadlens.operators.dictionaries import map_literal, polarities
 
 POS, NEG, NEUTRAL = "pos", "neg", "neutral"
 
@@ -39,8 +39,7 @@ def comments_sentiment(comments: DataFrame, polarity: dict[str, int] | DataFrame
     if isinstance(polarity, dict):
         return comments.select(*cols, lexicon_label(F.col("text_clean"), polarity)
                                .alias("sentiment_result"))
-    words = (polarity.select(F.lower("word").alias("_w"), F.col("polarity").alias("_p"))
-             .groupBy("_w").agg(F.max("_p").alias("_p")))
+    words = polarities(polarity).select(F.col("word").alias("_w"), F.col("polarity").alias("_p"))
     hits = comments.select("id", F.explode(F.transform(tokens(F.col("text_clean")), F.lower))
                            .alias("_w"))
     scores = hits.join(words, "_w").groupBy("id").agg(F.sum("_p").alias("_score"))

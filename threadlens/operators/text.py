@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import normalize_token, sentences, tokens
-from threadlens.operators.dictionaries import bounded_broadcast, map_literal
+from threadlens.operators.dictionaries import base_forms, bounded_broadcast, map_literal
 
 
 def split_sentences(comments: DataFrame, text: str = "text_clean", keep: list[str] | None = None
@@ -59,8 +59,7 @@ def lemmatize(rows: DataFrame, lemmas: dict[str, str] | DataFrame, column: str =
     """Add ``lemma``: the base form of ``column``; unknown words pass through."""
     if isinstance(lemmas, dict):
         return rows.withColumn("lemma", lemma_of(F.col(column), lemmas))
-    forms = lemmas.select(F.col("form").alias("_f"), F.col("lemma").alias("_l")) \
-        .dropDuplicates(["_f"])
+    forms = base_forms(lemmas).select(F.col("form").alias("_f"), F.col("lemma").alias("_l"))
     return (rows.join(forms, F.col(column) == F.col("_f"), "left")
             .withColumn("lemma", F.coalesce(F.col("_l"), F.col(column))).drop("_f", "_l"))
 
@@ -101,8 +100,7 @@ def extract_keywords(comments: DataFrame, stop_words: list[str] | DataFrame,
     if isinstance(lemmas, dict):
         rows = rows.withColumn("keyword", lemma_of(F.col("_n"), lemmas))
     else:
-        forms = lemmas.select(F.col("form").alias("_n"), F.col("lemma").alias("_l")) \
-            .dropDuplicates(["_n"])
+        forms = base_forms(lemmas).select(F.col("form").alias("_n"), F.col("lemma").alias("_l"))
         rows = rows.join(forms, "_n", "left").withColumn(
             "keyword", F.coalesce(F.col("_l"), F.col("_n")))
     order = Window.partitionBy("id").orderBy("_at")

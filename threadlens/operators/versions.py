@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import normalize_token, tokens
+from threadlens.operators.dictionaries import base_forms, polarities
 from threadlens.operators.sentiment import NEG, NEUTRAL, POS
 
 CHANGES = ("change_id long, changed_at timestamp, dictionary string, word string, removed boolean, "
@@ -47,9 +48,10 @@ def label_as_of(comments: DataFrame, sentiment_words: DataFrame, stop_words: Dat
     have any size. Rows need a unique ``id``. Comments without keywords have an empty list.
     """
     of = lambda name: changes.where(F.col("dictionary") == name)
-    polarity = word_versions(sentiment_words, "word", F.col("polarity"), of("sentiment_words"), F.col("polarity"))
-    stops = word_versions(stop_words, "word", F.lit(True), of("stop_words"), F.lit(True))
-    lemmas = word_versions(lemma_forms, "form", F.col("lemma"), of("lemma_forms"), F.col("lemma"))
+    polarity = word_versions(polarities(sentiment_words), "word", F.col("polarity"), of("sentiment_words"),
+                             F.col("polarity").cast("long"))
+    stops = word_versions(stop_words.select("word").distinct(), "word", F.lit(True), of("stop_words"), F.lit(True))
+    lemmas = word_versions(base_forms(lemma_forms), "form", F.col("lemma"), of("lemma_forms"), F.col("lemma"))
 
     rows = comments.select("id", at, F.posexplode(tokens(F.col("text_clean"))).alias("_pos", "_token"))
     rows = rows.select("id", at, "_pos", F.lower("_token").alias("_said"), normalize_token(F.col("_token")).alias("_plain"))

@@ -18,6 +18,7 @@ from threadlens.functions.text import clean_html, extract_domain
 from threadlens.operators import entities, feed, features, models, reports, sentiment, silver, text
 from threadlens.operators import influence, stories, threads, topics
 from threadlens.operators.thread_view import thread_view as view_threads
+from threadlens.operators.versions import CHANGES, label_as_of
 from threadlens.operators.bronze import bad_messages, catch_up, encode_messages
 from threadlens.plans import layers, streams
 from threadlens.plans.lake import Lake
@@ -601,6 +602,13 @@ def train_entity_tagger(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_text_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the keyword, lexicon and TF-IDF stages once; apply them to the comment stream."""
     lake = _lake(spark, source_dir)
-    pipeline = models.text_pipeline(lake.stop_words(), lake.lemmas(), lake.polarity())
-    model = pipeline.fit(layers.silver_comments(lake))
-    return streams.model_on_stream(lake, model)
+    comments, (stops, lemmas, polarity) = layers.silver_comments(lake), (lake.stop_words(), lake.lemmas(), lake.polarity())
+    if isinstance(stops, list) and isinstance(lemmas, dict) and isinstance(polarity, dict):
+        return streams.model_on_stream(lake, models.text_pipeline(stops, lemmas, polarity).fit(comments))
+
+    def labelled(batch: DataFrame) -> DataFrame:
+        # Dictionaries too large to inline are joined.
+        tables = [lake.source(name) for name in ("sentiment_words", "stop_words", "lemma_forms")]
+        return label_as_of(batch, *tables, spark.createDataFrame([], CHANGES), at="_ingested_at").select(
+            "id", "keywords", "sentiment_result")
+    return streams.model_on_stream(lake, models.keyword_weights().fit(labelled(comments)), prepare=labelled)

@@ -127,11 +127,16 @@ def stream_dedup_items(lake: Lake) -> DataFrame:
     return lake.spark.read.parquet(path).select(*silver.ITEM_COLUMNS)
 
 
-def model_on_stream(lake: Lake, model, name: str = "text_model") -> DataFrame:
-    """Apply a fitted text model to the Silver comment stream; returns what it wrote."""
+def model_on_stream(lake: Lake, model, name: str = "text_model",
+                    prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Apply a fitted text model to the Silver comment stream; returns what it wrote.
+
+    ``prepare`` makes the model's input of each micro-batch, where that takes joins.
+    """
     from threadlens.operators.models import apply_text_model
     path = lake.path("stream", name)
-    out = apply_text_model(model, _silver_source(lake))
+    source = _derived_stream(lake, f"{name}_input", prepare) if prepare else _silver_source(lake)
+    out = apply_text_model(model, source)
     run_to_end(start(out.writeStream.outputMode("append").format("parquet").option("path", path),
                      _checkpoint(lake, name), once=True))
     return lake.spark.read.parquet(path) if path_exists(lake.spark, path) else None
