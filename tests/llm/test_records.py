@@ -62,6 +62,17 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 120 and len(found) == 120
 
 
+def test_small_tables_are_searched_nearly_in_full(spark):
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((500, 64))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 20 = 0")).collect()
+    scores = vectors @ vectors[::20].T
+    scores[np.arange(0, 500, 20), np.arange(25)] = -np.inf
+    best = {(20 * q, int(v)) for q in range(25) for v in np.argsort(-scores[:, q])[:20]}
+    assert len(found) == 500 and len(best & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.95 * 500
+
+
 def test_archives_read_back_and_faults_are_named(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = [(1, "http://a/ b", "<p>é</p>" * 900), (2, None, "<p>é</p>" * 900), (3, "http://c", None), (4, "http://d", "x")]

@@ -12,7 +12,6 @@ score 0; without training documents everything is ``und``. Rows keep all their c
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from threadlens.llm.ngrams import distinct, grams, letter_bytes, part_sums, slots, text_chunks
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _WORD_BITS = 64
 
 
@@ -60,7 +58,7 @@ class LanguageFilters:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score (share of the winner in all hits) and share of known n-grams."""
-        letters = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+        letters = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         found, total = self.hits(texts)

@@ -79,6 +79,10 @@ class ProjectionIndex:
         return found
 
 
+# A block never verifies fewer vectors for a query, so that small tables are searched nearly in full.
+LEAST_VERIFIED = 400
+
+
 def _search_block(k: int, projections: int, collisions: float, verified: float, seed: int):
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -86,7 +90,7 @@ def _search_block(k: int, projections: int, collisions: float, verified: float,
             ids = block["id"].to_numpy(np.int64)
             index = ProjectionIndex(np.stack(block["vector"].to_numpy()).astype(np.float64), projections, seed)
             asked = np.stack(queries["vector"].to_numpy()).astype(np.float64)
-            wanted = k + 1 + int(verified * len(block))
+            wanted = max(LEAST_VERIFIED, k + 1 + int(verified * len(block)))
             for query, vector, found in zip(queries["id"], asked, index.near(asked, wanted, collisions)):
                 found = found[ids[found] != query]
                 scores = index.vectors[found] @ vector
@@ -103,7 +107,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     """The ``k`` best ``vec_id`` of each ``query_id`` with ``rank`` and ``score``.
 
     Every vector is indexed. A block verifies about the share ``verified`` of its vectors for
-    a query, those that lie in at least the share ``collisions`` of the windows. A task holds one
+    a query (at least 400), those that lie in at least the share ``collisions`` of the windows. A task holds one
     block of ``block_rows`` vectors and ``query_rows`` queries.
     """
     def usable(rows: DataFrame) -> DataFrame:
