@@ -27,6 +27,22 @@ def active_authors(comments: DataFrame, k: int = 10) -> DataFrame:
             .orderBy(F.col("comment_count").desc(), F.col("author").asc_nulls_last()).limit(k))
 
 
+def author_retention(comments: DataFrame) -> DataFrame:
+    """How many of each day's new authors comment again ``days_later``.
+
+    Comments are reduced to one row per author and UTC day first. ``share`` is ``active`` over
+    ``newcomers``; comments without author or time are left out.
+    """
+    days = (comments.where(F.col("author").isNotNull() & F.col("timestamp").isNotNull())
+            .select("author", F.to_date(F.substring("timestamp", 1, 10)).alias("day")).distinct())
+    first = days.groupBy("author").agg(F.min("day").alias("first_day"))
+    active = (days.join(first, "author").groupBy("first_day", F.date_diff("day", "first_day").alias("days_later"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    newcomers = active.where("days_later = 0").select("first_day", F.col("active").alias("newcomers"))
+    return active.join(newcomers, "first_day").select(
+        "first_day", "days_later", "newcomers", "active", (F.col("active") / F.col("newcomers")).alias("share"))
+
+
 def top_domains(stories: DataFrame, k: int = 5) -> DataFrame:
     """Domains with the most stories, empty and null domains left out."""
     return (stories.where(F.col("domain").isNotNull() & (F.col("domain") != ""))

@@ -123,6 +123,30 @@ def top_story_discussions(stories: DataFrame, resolved: DataFrame, k: int = 10)
             .limit(k))
 
 
+def missing_items(stories: DataFrame, comments: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every id that items or rankings refer to but that never landed.
+
+    ``replies`` counts the comments that have it as parent, ``listed_by`` the items that have it
+    among their kids, ``snapshots`` the rankings that list it, each once; ``best_rank`` is its
+    best place in a ranking. References to landed items go before anything is counted.
+    """
+    def named(rows: DataFrame, kind: str, target, source: str, rank=None) -> DataFrame:
+        rank = F.lit(None) if rank is None else rank
+        return rows.select(target.alias("id"), F.lit(kind).alias("kind"), F.col(source).alias("_by"),
+                           rank.cast("int").alias("_rank"))
+
+    kids = lambda rows: named(valid_ids(rows).select("id", F.explode("kids").alias("_kid")), "kid", F.col("_kid"), "id")
+    ranked = snapshots.select("snapshot_id", F.posexplode("ids").alias("_at", "_id"))
+    references = (named(valid_ids(comments), "reply", F.col("parent"), "id").unionByName(kids(stories)).unionByName(kids(comments))
+                  .unionByName(named(ranked, "rank", F.col("_id"), "snapshot_id", F.col("_at") + 1)))
+    landed = valid_ids(stories).select("id").unionByName(valid_ids(comments).select("id")).distinct()
+    once = (references.where(F.col("id").isNotNull()).join(landed, "id", "left_anti")
+            .groupBy("id", "kind", "_by").agg(F.min("_rank").alias("_rank")))
+    return once.groupBy("id").agg(
+        F.count_if(F.col("kind") == "reply").alias("replies"), F.count_if(F.col("kind") == "kid").alias("listed_by"),
+        F.count_if(F.col("kind") == "rank").alias("snapshots"), F.min("_rank").alias("best_rank"))
+
+
 def thread_descendants(stories: DataFrame, resolved: DataFrame) -> DataFrame:
     """Direct and whole-thread comment counts of every story, beside ``descendants``."""
     direct = resolved.groupBy(F.col("parent").alias("story_id")).agg(

@@ -472,3 +472,13 @@ changed AS (SELECT * FROM compared WHERE place = 1 OR state IS DISTINCT FROM pre
 SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, title, url, text, score, descendants,
        _ingested_at AS valid_from, lead(_ingested_at) OVER w AS valid_to
 FROM changed WINDOW w AS (PARTITION BY id ORDER BY place)"""
+
+ORACLE_SQL["author_retention"] = _with(SILVER_COMMENTS_CTE) + """,
+days AS (
+  SELECT DISTINCT author, CAST(substr("timestamp", 1, 10) AS DATE) AS day FROM silver_comments
+  WHERE author IS NOT NULL AND "timestamp" IS NOT NULL),
+placed AS (SELECT author, day, min(day) OVER (PARTITION BY author) AS first_day FROM days),
+new AS (SELECT first_day, count(DISTINCT author) AS newcomers FROM placed GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, newcomers, count(*) AS active,
+       count(*) / newcomers AS share
+FROM placed JOIN new USING (first_day) GROUP BY first_day, day, newcomers"""

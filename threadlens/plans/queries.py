@@ -527,6 +527,20 @@ def top_stories(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_stories(layers.silver_stories(_lake(spark, source_dir)))
 
 
+def author_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each day's new authors come back to comment on later days."""
+    return reports.author_retention(layers.silver_comments(_lake(spark, source_dir)))
+
+
+def missing_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the ids to fetch: items that comments, stories or rankings name but that never landed."""
+    lake = _lake(spark, source_dir)
+    bronze_catch_up(spark, source_dir)
+    stories, comments = (tables.table_scan(spark, lake.path("bronze", name)) for name in ("stories", "comments"))
+    return lake.rebuilt("feed", "missing_items", lambda: threads.missing_items(
+        stories, comments, lake.source("rank_snapshots")))
+
+
 def active_authors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 authors with the most Silver comments."""
     return reports.active_authors(layers.silver_comments(_lake(spark, source_dir)))
