@@ -68,7 +68,7 @@ def test_likelihood_prefers_texts_in_their_usual_order(spark):
     sentence = "the cat sat on a mat while two dogs ran"
     docs = spark.createDataFrame([(k, " ".join([sentence] * 40)) for k in range(40)], "doc_id long, text string")
     vocabulary = language_model.corpus_vocabulary(docs, "text", 20, 4)
-    network = language_model.fit_network(docs, vocabulary, every=2)
+    network = language_model.fit_network(docs, vocabulary)
     mixed = sentence.split() * 40
     random.Random(3).shuffle(mixed)
     asked = spark.createDataFrame([(1, " ".join([sentence] * 40)), (2, " ".join(mixed)), (3, None), (4, " \n ")],
@@ -86,7 +86,7 @@ def test_rare_words_are_less_likely_than_others_of_their_class(spark, monkeypatc
     texts = ["the often the\u00a0OFTEN the often the seldom"] * 2 + ["the often the once"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     vocabulary = language_model.corpus_vocabulary(docs, "text", 1, 1)
-    network = language_model.fit_network(docs, vocabulary, every=1)
+    network = language_model.fit_network(docs, vocabulary)
     asked = spark.createDataFrame(list(enumerate(["often", "seldom", "once", "never"])), "doc_id long, text string")
     got = {r["doc_id"]: r["log_likelihood"]
            for r in language_model.score_documents(asked, network, vocabulary).collect()}
@@ -96,7 +96,7 @@ def test_rare_words_are_less_likely_than_others_of_their_class(spark, monkeypatc
 
 
 def test_network_gradient_matches_differences():
-    network = language_model.WindowNetwork.initial(6, 1, 3, 4, 1)
+    network = language_model.WindowNetwork.initial(6, 1, 4, 1)
     padded, at = np.array([0, 1, 2, 3, 4, 5, 0]), np.arange(1, 6)
     before = network.log_probabilities(padded, at).mean()
     squares = {k: np.zeros_like(v) for k, v in network.weights.items()}

@@ -6,8 +6,8 @@ given its neighbours; the mean per word compares documents of different lengths.
 
 The network predicts classes: the commonest words have one each, all others share hashed
 ones. The probability of a word is that of its class times the word's share of the class,
-from counts of every word of the corpus. Training takes its share of positions from every document: each task trains on
-its part, and the averaged weights start the next round.
+from counts of every word of the corpus. Training goes through all words: each round takes its share of the documents,
+each task trains on its part of them, and the averaged weights start the next round.
 
 Defined cases: a null or blank text has no words, log-likelihood 0 and a null mean; words at
 an end of a text see padding; a word that the corpus lacks counts as seen once; with an empty corpus nothing is learned and the result is
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.common import store
 
-_BATCH = 4096
+_BATCH = 1 << 13
 # The white space at which Python's split() parts words.
 _SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 # A word that makes up one in so many words of the corpus is counted in the vocabulary itself.
@@ -56,6 +56,7 @@ class Vocabulary(dict):
         self.classes = np.append(np.arange(self.size), hashed)
         whole = np.append(np.zeros(1 + len(common)), np.log(np.maximum(class_words, 1)))
         self.log_shares = np.append(np.zeros(self.size), np.log(list(frequent.values()))) - whole[self.classes]
+        self.classes = self.classes.astype(np.min_scalar_type(self.size))
 
     def _hashed(self, word: str) -> int:
         return 1 + len(self.common) + crc32(word.encode("utf-8", "replace")) % self.tails
@@ -70,60 +71,111 @@ class Vocabulary(dict):
         return Vocabulary, (self.common, self.tails, self.frequent, self.class_words)
 
 
+def _log_shares(scores: np.ndarray) -> np.ndarray:
+    """Logarithms of the softmax of each column, in place."""
+    scores -= scores.max(axis=0)
+    scores -= np.log(np.exp(scores).sum(axis=0))
+    return scores
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``values``, the distinct ones and where each of them begins."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return order, ordered[starts], starts
+
+
 @dataclass
 class WindowNetwork:
-    """Weights of the network: ``words`` embeds classes, ``inner`` reads a window, ``outer`` predicts."""
+    """Predicts the class of a word from the classes around it, in two steps.
+
+    Classes lie in groups of equal size, about as many groups as a group has members. The
+    network predicts the group, then the member of it, so a word takes twice the square root
+    of the number of classes instead of all of them. ``reads`` holds what a class at each place
+    of the window adds to the hidden layer.
+    """
 
     weights: dict[str, np.ndarray]
     side: int
 
     @classmethod
-    def initial(cls, classes: int, side: int, width: int, hidden: int, seed: int) -> "WindowNetwork":
+    def initial(cls, classes: int, side: int, hidden: int, seed: int) -> "WindowNetwork":
         random = np.random.default_rng(seed)
-        draw = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-        return cls({"words": draw(classes, width) * 3, "inner": draw(2 * side * width, hidden),
-                    "outer": draw(hidden, classes) / 4, "bias": np.zeros(classes, np.float32)}, side)
-
-    def _windows(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Classes around each place of ``padded``, without the place itself."""
-        offsets = np.array([k for k in range(-self.side, self.side + 1) if k])
-        return padded[at[:, None] + offsets]
-
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        seen = self.weights["words"][windows].reshape(len(windows), -1)
-        hidden = np.tanh(seen @ self.weights["inner"])
-        scores = hidden @ self.weights["outer"] + self.weights["bias"]
-        return seen, hidden, scores - scores.max(axis=1, keepdims=True)
+        draw = lambda *shape: (random.standard_normal(shape) / 8).astype(np.float32)
+        members = int(np.ceil(np.sqrt(classes)))
+        groups = -(-classes // members)
+        # The last group may have places without a class, which are never predicted.
+        unused = np.arange(groups * members).reshape(groups, members) >= classes
+        return cls({"reads": draw(2 * side, classes, hidden), "groups": draw(groups, hidden),
+                    "group_bias": np.zeros((groups, 1), np.float32), "members": draw(groups, members, hidden),
+                    "member_bias": np.where(unused, -1e9, 0).astype(np.float32)[..., None]}, side)
+
+    def _windows(self, padded: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        """Classes at each distance from places of ``padded``, without the places themselves."""
+        return [padded[at + k] for k in range(-self.side, self.side + 1) if k]
+
+    def _hidden(self, windows: list[np.ndarray]) -> np.ndarray:
+        read = self.weights["reads"][0].take(windows[0], axis=0)
+        for reads, seen in zip(self.weights["reads"][1:], windows[1:]):
+            read += reads.take(seen, axis=0)
+        return np.tanh(read, out=read)
+
+    def _by_group(self, padded: np.ndarray, at: np.ndarray):
+        """Places sorted by the group of their class, groups and members, and the run of each group."""
+        size = self.weights["members"].shape[1]
+        order, found, starts = _runs(padded[at] // size)
+        at = at[order]
+        own = padded[at].astype(np.int64)
+        runs = [(int(g), slice(a, b)) for g, a, b in zip(found, starts, np.append(starts[1:], len(at)))]
+        return order, at, own // size, own % size, runs
 
     def log_probabilities(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log-probability of the class at each place, given its neighbours."""
-        out = np.zeros(len(at), np.float32)
+        w, out = self.weights, np.zeros(len(at), np.float32)
         for k in range(0, len(at), _BATCH):
-            part = at[k:k + _BATCH]
-            scores = self._forward(self._windows(padded, part))[2]
-            own = scores[np.arange(len(part)), padded[part]]
-            out[k:k + _BATCH] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            order, part, group, member, runs = self._by_group(padded, at[k:k + _BATCH])
+            hidden = self._hidden(self._windows(padded, part)).T
+            each = np.arange(len(part))
+            found = _log_shares(w["groups"] @ hidden + w["group_bias"])[group, each]
+            for g, run in runs:
+                inside = _log_shares(w["members"][g] @ hidden[:, run] + w["member_bias"][g])
+                found[run] += inside[member[run], each[:inside.shape[1]]]
+            out[k + order] = found
         return out
 
     def learn(self, padded: np.ndarray, at: np.ndarray, squares: dict[str, np.ndarray], rate: float,
-              batch: int = 256) -> None:
-        """One pass of adaptive gradient steps over the given places."""
+              batch: int = 4096) -> None:
+        """One pass of adaptive gradient steps over the given places, of few places at first."""
         w = self.weights
-        for k in range(0, len(at), batch):
-            part = at[k:k + batch]
+
+        def step(name: str, where, slope: np.ndarray) -> None:
+            total = squares[name][where] + slope ** 2
+            squares[name][where] = total
+            w[name][where] -= rate * slope / np.sqrt(total + 1e-8)
+
+        done = 0
+        while done < len(at):
+            _, part, group, member, runs = self._by_group(padded, at[done:done + min(batch, 64 + done // 8)])
+            done += len(part)
             windows = self._windows(padded, part)
-            seen, hidden, scores = self._forward(windows)
-            miss = np.exp(scores)
-            miss /= miss.sum(axis=1, keepdims=True)
-            miss[np.arange(len(part)), padded[part]] -= 1
-            miss /= len(part)
-            inner = (miss @ w["outer"].T) * (1 - hidden ** 2)
-            words = np.zeros_like(w["words"])
-            np.add.at(words, windows.ravel(), (inner @ w["inner"].T).reshape(-1, words.shape[1]))
-            slopes = {"outer": hidden.T @ miss, "bias": miss.sum(axis=0), "inner": seen.T @ inner, "words": words}
-            for name, slope in slopes.items():
-                squares[name] += slope ** 2
-                w[name] -= rate * slope / np.sqrt(squares[name] + 1e-8)
+            hidden = self._hidden(windows)
+            each = np.arange(len(part))
+            miss = np.exp(_log_shares(w["groups"] @ hidden.T + w["group_bias"]))
+            miss[group, each] -= 1
+            back = miss.T @ w["groups"]
+            step("groups", ..., miss @ hidden / len(part))
+            step("group_bias", ..., miss.mean(axis=1, keepdims=True))
+            for g, run in runs:
+                miss = np.exp(_log_shares(w["members"][g] @ hidden[run].T + w["member_bias"][g]))
+                miss[member[run], each[:miss.shape[1]]] -= 1
+                back[run] += miss.T @ w["members"][g]
+                step("members", g, miss @ hidden[run] / len(part))
+                step("member_bias", g, miss.sum(axis=1, keepdims=True) / len(part))
+            back *= (1 - hidden ** 2) / len(part)
+            for place, seen in enumerate(windows):
+                order, found, starts = _runs(seen)
+                step("reads", (place, found), np.add.reduceat(back.take(order, axis=0), starts))
 
 
 def word_numbers(texts: list[str | None], vocabulary: Vocabulary, side: int, limit: int = 1 << 20
@@ -162,24 +214,26 @@ def corpus_vocabulary(docs: DataFrame, text_col: str, common: int, tails: int) -
 
 
 def fit_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", side: int = 2,
-                width: int = 16, hidden: int = 32, rounds: int = 2, every: int = 16,
-                rate: float = 0.05, seed: int = 11) -> WindowNetwork:
-    """Train on one in ``every`` words of each document, other ones in each round.
+                hidden: int = 32, rounds: int = 2,
+                rate: float = 0.1, seed: int = 11) -> WindowNetwork:
+    """Train on all words of all documents, each in one of the ``rounds``.
 
     Tasks train side by side from the same weights; their results are averaged by the
     number of words they learned from.
     """
-    network = WindowNetwork.initial(vocabulary.size, side, width, hidden, seed)
+    network = WindowNetwork.initial(vocabulary.size, side, hidden, seed)
     shapes = {name: value.shape for name, value in network.weights.items()}
 
     def train(start: WindowNetwork, turn: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own = WindowNetwork({k: v.copy() for k, v in start.weights.items()}, side)
             squares = {k: np.zeros_like(v) for k, v in own.weights.items()}
-            learned = 0
+            learned = rows = 0
             for batch in batches:
-                for numbers, at, _, _ in word_numbers(batch["text"].tolist(), vocabulary, side):
-                    at = np.random.default_rng(turn).permutation(at[turn::every])
+                texts = batch["text"].tolist()[(turn - rows) % rounds::rounds]
+                rows += len(batch)
+                for numbers, at, _, _ in word_numbers(texts, vocabulary, side):
+                    at = np.random.default_rng(seed + turn).permutation(at)
                     own.learn(vocabulary.classes[numbers], at, squares, rate / (1 + turn))
                     learned += len(at)
             if learned:
