@@ -107,15 +107,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         sized.groupBy(KEY).agg(F.first("source").alias("source"), F.sum("size").alias("source_size")),
         weights, max_repeats)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
-    sources = (apportion(sources.withColumn("_all", F.lit(0)).withColumn("_blocks", blocks),
-                         KEY, "target", "_blocks", ["_all"])
-               .select(KEY, "source_size", "target", F.col("quota").alias("_source_quota")))
+    # Stored, the sources have a known size: Spark broadcasts them if they are few and else
+    # joins them by key, splitting hot ones.
+    sources = store(apportion(sources.withColumn("_all", F.lit(0)).withColumn("_blocks", blocks),
+                              KEY, "target", "_blocks", ["_all"])
+                    .select(KEY, "source_size", "target", F.col("quota").alias("_source_quota")), "source-quotas")
 
     order = F.xxhash64(F.lit(seed), "_id")
     placed = (sized.join(sources, KEY)
               .withColumn("_order", order)
               .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed + 1), "_id"),
-                                           F.ceil((F.col("source_size") + 1) / shard_words))))
+                                           F.ceil((F.col("source_size") + 1) / shard_words)))
+              # By shard, so that the largest source is spread over many tasks.
+              .repartition(KEY, "_shard"))
     shards = apportion(
         placed.groupBy(KEY, "_shard").agg(
             F.sum("size").alias("_shard_size"), F.first("_source_quota").alias("_source_quota"),
