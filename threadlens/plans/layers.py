@@ -66,6 +66,14 @@ def gold_keywords(lake: Lake, k: int = 50) -> DataFrame:
     return lake.stored("gold", "keywords", lambda: reports.top_keywords(keyword_counts(lake), k))
 
 
+def comment_index(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored search index of all comments: postings, comments per word, size of the corpus."""
+    from threadlens.operators import comment_search as index
+    postings = lake.stored("gold", "comment_postings", lambda: index.by_keyword(index.comment_postings(keywords(lake))))
+    return (postings, lake.stored("gold", "comment_words", lambda: index.comments_per_word(postings)),
+            lake.stored("gold", "comment_corpus", lambda: index.corpus_size(postings)))
+
+
 def gazetteer(lake: Lake):
     """The inlined gazetteer, or the phrase table itself when it is over the size bound."""
     from threadlens.operators.dictionaries import DictionaryTooLarge

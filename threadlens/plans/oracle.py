@@ -255,6 +255,22 @@ FROM lemmatized""",
     "extract_keywords": _with(C, K) + "SELECT * FROM keywords",
     "keyword_counts": _with(C, K) + """
 SELECT keyword, count(*) AS count FROM keywords WHERE length(keyword) >= 3 GROUP BY keyword""",
+    "search_comments": _with(C, K) + """
+, uses AS (SELECT id, keyword, count(*) AS f FROM keywords GROUP BY id, keyword),
+sizes AS (SELECT id, count(*) AS l FROM keywords GROUP BY id),
+corpus AS (SELECT count(*) AS n, avg(l) AS a FROM sizes),
+words AS (SELECT keyword, count(*) AS c FROM uses GROUP BY keyword),
+asked AS (
+  SELECT DISTINCT phrase, coalesce(lemma, word) AS keyword FROM (
+    SELECT phrase, regexp_replace(lower(unnest(regexp_extract_all(phrase, {TOKEN}))), '[^\\p{L}]', '', 'g') AS word
+    FROM entity_phrases) LEFT JOIN lemma_forms ON form = word
+  WHERE word <> '' AND word NOT IN (SELECT lower(s.word) FROM stop_words s)),
+scored AS (
+  SELECT phrase, id, round(sum(ln(1 + (n - c + 0.5) / (c + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / a)), 6) AS score
+  FROM asked JOIN words USING (keyword) JOIN uses USING (keyword) JOIN sizes USING (id), corpus GROUP BY phrase, id)
+SELECT phrase, CAST(rank AS INTEGER) AS rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY score DESC, id) AS rank FROM scored) WHERE rank <= 10
+""".replace("{TOKEN}", TOKEN),
     "gold_keywords": _with(C, K) + """
 SELECT keyword, count(*) AS count FROM keywords WHERE length(keyword) >= 3 GROUP BY keyword
 ORDER BY count DESC, keyword ASC LIMIT 50""",

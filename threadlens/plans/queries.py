@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_html, extract_domain
 from threadlens.operators import entities, feed, features, models, reports, sentiment, silver, text
-from threadlens.operators import influence, stories, threads, topics
+from threadlens.operators import comment_search, front_page, influence, stories, threads, topics
 from threadlens.operators.thread_view import thread_view as view_threads
 from threadlens.operators.versions import CHANGES, label_as_of
 from threadlens.operators.bronze import bad_messages, catch_up, encode_messages
@@ -546,6 +546,16 @@ def active_authors(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.active_authors(layers.silver_comments(_lake(spark, source_dir)))
 
 
+def search_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 comments that match each known entity phrase best, from a stored keyword index."""
+    lake = _lake(spark, source_dir)
+    postings, words, corpus = layers.comment_index(lake)
+    phrases = lake.source("entity_phrases").where(F.col("phrase").isNotNull()).select(
+        F.col("phrase").alias("id"), F.col("phrase").alias("text_clean")).distinct()
+    terms = text.extract_keywords(phrases, lake.stop_words(), lake.lemmas(), keep=[])
+    return comment_search.search_comments(terms.withColumnRenamed("id", "phrase"), postings, words, corpus)
+
+
 # -- distributions -----------------------------------------------------------------------------
 def quality_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twenty equal-width bins of the comment quality score."""
@@ -613,6 +623,18 @@ def train_entity_tagger(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.apply_tagger(model, rows)
 
 
+def forecast_front_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each story was to reach the front page, judged an hour after its posting."""
+    lake = _lake(spark, source_dir)
+    bronze = lake.source("bronze_stories")
+    posted = silver.dedup_by_id(silver.valid_ids(bronze)).select("id", "type", "time", "title", "url")
+    signals = front_page.first_hour_signals(posted, bronze, lake.source("bronze_comments"))
+    listed = front_page.front_page_stories(lake.source("rank_snapshots")).withColumn("_listed", F.lit(True))
+    rows = lake.rebuilt("silver", "first_hour_signals", lambda: signals.join(listed, "id", "left").withColumn(
+        "on_front_page", F.coalesce("_listed", F.lit(False))).drop("_listed"))
+    return front_page.forecast(rows, "on_front_page", ~held_out("id")).select("id", "on_front_page", "probability")
+
+
 def fit_text_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the keyword, lexicon and TF-IDF stages once; apply them to the comment stream."""
     lake = _lake(spark, source_dir)
