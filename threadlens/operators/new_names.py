@@ -74,7 +74,7 @@ def suggest_types(names: DataFrame, runs: DataFrame, known: DataFrame) -> DataFr
         "_best.entity_type", F.lit(usual["entity_type"] if usual else None)).alias("entity_type"))
 
 
-def discover_entities(sentence_rows: DataFrame, phrases: DataFrame, min_uses: int = 20,
+def discover_entities(sentence_rows: DataFrame, phrases: DataFrame, min_uses: int = 5,
                       min_share: float = 0.6) -> DataFrame:
     """``entity_text, entity_type, mentions`` of names in the sentences that ``phrases`` lacks."""
     known = phrase_table(phrases).select(F.col("key").alias("run"), "entity_type")
