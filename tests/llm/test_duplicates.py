@@ -38,6 +38,13 @@ def test_near_duplicates_match_all_pairs(spark, largest_bucket):
     assert prints[1] == prints[3] == 0 and prints[4] == prints[5]
 
 
+def test_probes_are_never_broadcast(spark):
+    prints = spark.range(500).select(F.xxhash64("id").alias("fp"), F.col("id").alias("node"))
+    plan = simhash.similar_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    probing = [line for line in plan.splitlines() if "Join" in line and "bit_count" in line]
+    assert probing and all("SortMergeJoin" in line for line in probing)
+
+
 def test_thresholds_cover_every_distance():
     cost, chosen = simhash.allocate_thresholds([[0, 1, 50, 900], [0, 9, 20, 30], [0, 2, 3, 99]], 4)
     assert sum(t + 1 for t in chosen) == 5 and cost == min(

@@ -172,7 +172,9 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4, sample_rows: int
                            flips.alias("flip")).select(
         "other", "b", "part", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= max_bits
-    pairs = (indexed.where("shared is null").alias("i")
+    # Both sides hold many rows for each stored fingerprint. The planner knows only the size of
+    # the stored ones and would send such a side whole to the driver and every executor.
+    pairs = (indexed.where("shared is null").alias("i").hint("merge")
              .join(probes.alias("p"), (F.col("i.part") == F.col("p.part"))
                    & (F.col("i.value") == F.col("p.value")) & near & (F.col("fp") != F.col("other")))
              .select(F.col("node").alias("a"), "b"))
@@ -185,7 +187,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4, sample_rows: int
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     hubs = points.groupBy("point").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-    through = (points.join(hubs.where("b < last").select("point", "b"), "point")
+    through = (points.hint("merge").join(hubs.where("b < last").select("point", "b"), "point")
                .select(F.col("node").alias("a"), "b"))
     return pairs.unionByName(through)
 
