@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,12 @@ def test_probes_are_never_broadcast(spark):
     assert probing and all("SortMergeJoin" in line for line in probing)
 
 
+def test_share_of_near_pairs():
+    bits = np.random.default_rng(3).integers(0, 2, (50, 6)).astype(np.float32)
+    apart = [(a != b).sum() for k, a in enumerate(bits) for b in bits[:k]]
+    assert simhash.share_near(bits, 2, rows_at_once=7).tolist() == [np.mean(np.array(apart) <= t) for t in range(3)]
+
+
 def test_thresholds_cover_every_distance():
     cost, chosen = simhash.allocate_thresholds([[0, 1, 50, 900], [0, 9, 20, 30], [0, 2, 3, 99]], 4)
     assert sum(t + 1 for t in chosen) == 5 and cost == min(

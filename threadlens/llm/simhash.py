@@ -108,6 +108,20 @@ def allocate_thresholds(costs: list[list[float]], max_bits: int) -> tuple[float,
     return best[max_bits + 1]
 
 
+def share_near(bits: np.ndarray, most: int, rows_at_once: int = 256) -> np.ndarray:
+    """Share of the pairs of rows of ``bits`` that differ in t places or fewer, for t up to ``most``.
+
+    Rows are compared in blocks, so memory grows with their number and not with that of the pairs.
+    """
+    n, near = len(bits), np.zeros(most + 1)
+    for at in range(0, n, rows_at_once):
+        block = bits[at:at + rows_at_once]
+        apart = block @ (1 - bits).T + (1 - block) @ bits.T
+        near += [np.count_nonzero(apart <= t) for t in range(most + 1)]
+    # Each row was also compared with itself.
+    return (near - n) / max(n * (n - 1), 1)
+
+
 def plan_search(joint: np.ndarray, rows: int, sample: np.ndarray, max_bits: int,
                 largest_probe: int = 2) -> list[tuple[int, list[int]]]:
     """Mask of each part used and the flips within its threshold, for the cheapest cut.
@@ -120,13 +134,12 @@ def plan_search(joint: np.ndarray, rows: int, sample: np.ndarray, max_bits: int,
         groups = group_bits(joint, rows, parts)
         costs = []
         for group in groups:
-            bits = _bits(sample)[:, group].astype(np.float32)
-            apart = bits @ (1 - bits).T
-            apart = (apart + apart.T)[np.triu_indices(len(sample), 1)]
+            largest = min(largest_probe, max_bits)
+            shares = share_near(_bits(sample)[:, group].astype(np.float32), largest)
             cost = [0.0]
-            for t in range(min(largest_probe, max_bits) + 1):
+            for t in range(largest + 1):
                 probes = sum(comb(len(group), k) for k in range(t + 1))
-                near = max(probes / 2 ** len(group), float(np.mean(apart <= t)) if len(apart) else 0)
+                near = max(probes / 2 ** len(group), float(shares[t]))
                 cost.append(rows * probes + near * rows ** 2)
             costs.append(cost)
         if parts * (len(costs[0]) - 1) >= max_bits + 1:
