@@ -5,7 +5,7 @@ from __future__ import annotations
 import regex
 
 from threadlens.functions.text import TOKEN_PATTERN
-from threadlens.operators import entities, text
+from threadlens.operators import entities, models, text
 from threadlens.plans import layers
 from threadlens.plans.lake import Lake
 
@@ -79,3 +79,11 @@ def test_comment_entities_keep_a_null_row(spark, sf001):
     assert mentions.select("id").distinct().count() == comments.count()
     chunks = entities.chunk_entities(text.split_sentences(comments), layers.gazetteer(lake))
     assert mentions.where("entity_text IS NOT NULL").count() == chunks.count()
+
+
+def test_sentences_without_tokens_give_no_tagger_rows(spark):
+    gazetteer = entities.Gazetteer({"Acme Labs": "ORG"})
+    texts = spark.createDataFrame([(1, 0, "..."), (1, 1, "At Acme Labs"), (2, 0, "")], "id long, sentence_pos int, sentence string")
+    rows = models.token_neighbours(texts, gazetteer).orderBy("token_pos").collect()
+    assert [tuple(r)[2:] for r in rows] == [
+        (0, "At", None, "Acme", "O"), (1, "Acme", "At", "Labs", "B-ORG"), (2, "Labs", "Acme", None, "I-ORG")]

@@ -97,24 +97,20 @@ def classify_sentiment(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 
 # -- token tagger -----------------------------------------------------------------------
-def token_features(sentence_rows: DataFrame, vectors: DataFrame | None = None,
-                   gazetteer=None) -> DataFrame:
-    """Per token: identity, neighbours and shape as feature strings.
+def token_neighbours(sentence_rows: DataFrame, gazetteer=None) -> DataFrame:
+    """Each token with the one before it (``prev``) and after it (``next``) in its sentence.
 
     Neighbours come from shifted copies of the sentence's own token array, zipped
     before exploding, so no window or shuffle is needed and each output row holds
-    only its own token. With ``vectors`` each token's word vector is attached
-    (a small dictionary joined by broadcast); with a gazetteer, the gazetteer tag
-    of each token is added as ``tag``.
+    only its own token. With a gazetteer, the gazetteer tag of each token is added
+    as ``tag``. A sentence without tokens gives no row.
     """
     from threadlens.operators.entities import let, tags
-    from threadlens.operators.text import embed_tokens
 
     def zipped(tk: Column) -> Column:
         none = F.array(F.lit(None).cast("string"))
-        n = F.size(tk)
-        prev = F.concat(none, F.slice(tk, 1, F.greatest(n - 1, F.lit(0))))
-        nxt = F.concat(F.slice(tk, 2, F.greatest(n - 1, F.lit(0))), none)
+        prev = F.slice(F.concat(none, tk), 1, F.size(tk))
+        nxt = F.slice(F.concat(tk, none), 2, F.size(tk))
         parts = [tk.alias("token"), prev.alias("prev"), nxt.alias("next")]
         if gazetteer is not None:
             parts.append(tags(tk, gazetteer).alias("tag"))
@@ -122,11 +118,21 @@ def token_features(sentence_rows: DataFrame, vectors: DataFrame | None = None,
 
     rows = sentence_rows.select("id", "sentence_pos", F.posexplode(
         let(tokens("sentence"), zipped)).alias("token_pos", "_z"))
+    return rows.select("id", "sentence_pos", "token_pos", "_z.*")
+
+
+def token_features(rows: DataFrame, vectors: DataFrame | None = None) -> DataFrame:
+    """Identity, neighbours and shape of each row of :func:`token_neighbours` as feature strings.
+
+    With ``vectors`` each token's word vector is attached (a small dictionary joined by
+    broadcast).
+    """
+    from threadlens.operators.text import embed_tokens
 
     def shape(c):
         return F.when(c.isNull(), F.lit("none")).when(c.rlike(r"^\p{Lu}"), F.lit("cap")) \
             .when(c.rlike(r"^\p{Ll}"), F.lit("low")).otherwise(F.lit("other"))
-    tok, prev, nxt = F.col("_z.token"), F.col("_z.prev"), F.col("_z.next")
+    tok, prev, nxt = F.col("token"), F.col("prev"), F.col("next")
     feats = F.array(
         F.concat(F.lit("w="), tok), F.concat(F.lit("p="), F.coalesce(prev, F.lit("^"))),
         F.concat(F.lit("n="), F.coalesce(nxt, F.lit("$"))),
@@ -134,9 +140,7 @@ def token_features(sentence_rows: DataFrame, vectors: DataFrame | None = None,
         F.concat(F.lit("wn="), tok, F.lit("|"), F.coalesce(nxt, F.lit("$"))),
         F.concat(F.lit("s="), shape(tok)), F.concat(F.lit("ps="), shape(prev)),
         F.concat(F.lit("ns="), shape(nxt)))
-    extra = [F.col("_z.tag").alias("tag")] if gazetteer is not None else []
-    rows = rows.select("id", "sentence_pos", "token_pos", tok.alias("token"), *extra,
-                       feats.alias("_feats"))
+    rows = rows.withColumn("_feats", feats).drop("prev", "next")
     return embed_tokens(rows, vectors) if vectors is not None else rows
 
 
