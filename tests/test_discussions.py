@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from threadlens.operators import influence
 from threadlens.operators.influence import author_influence, reply_graph
 from threadlens.operators.thread_view import thread_view
 from threadlens.operators.threads import resolve_story_id
@@ -96,6 +97,13 @@ def test_influence_solves_its_equations(spark, seed):
     assert all(r["replies_received"] == sum(n for (_, to), n in replies.items() if to == a) for a, r in found.items())
 
 
+def test_authors_are_not_broadcast_at_each_step(spark):
+    links = spark.createDataFrame([("a", "b", 0.5)], "source string, target string, _share double")
+    state = spark.createDataFrame([("a", 1, 1.0, 1.0)], "author string, replies_received long, _sum double, _moving double")
+    plan = influence._step(links, state)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_replies_are_counted_between_different_known_authors(spark):
     stories = spark.createDataFrame([(1, "ann"), (2, None)], "id long, author string")
     comments = spark.createDataFrame([(3, "bob", 1), (4, "bob", 1), (5, "ann", 1), (6, "ann", 3), (7, None, 1),

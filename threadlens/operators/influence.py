@@ -61,9 +61,14 @@ def author_influence(graph: DataFrame, precision: float = 1e-4, steps: int = 4)
 
 
 def _step(links: DataFrame, state: DataFrame) -> DataFrame:
-    """Pass on what moved in the step before."""
-    arrived = (links.join(state.where("_moving > 0").select(F.col("author").alias("source"), "_moving"), "source")
+    """Pass on what moved in the step before.
+
+    The joins always shuffle: to broadcast the authors would send all of them through the driver
+    at each step.
+    """
+    moving = state.where("_moving > 0").select(F.col("author").alias("source"), "_moving")
+    arrived = (links.hint("merge").join(moving, "source")
                .groupBy(F.col("target").alias("author")).agg(F.sum(F.col("_share") * F.col("_moving")).alias("_new")))
     new = F.coalesce("_new", F.lit(0.0))
-    return state.join(arrived, "author", "left").select(
+    return state.hint("merge").join(arrived, "author", "left").select(
         "author", "replies_received", (F.col("_sum") + new).alias("_sum"), new.alias("_moving"))
