@@ -74,6 +74,7 @@ def scan(tk: Column, gaz: Gazetteer) -> Column:
     if not by_len:
         return F.struct(empty.alias("sel"), F.array_repeat(F.lit("O"), F.size(tk)).alias("tags"))
     types = map_literal(gaz.types)
+    first_tokens = sorted({key.split(" ", 1)[0] for key in gaz.types})
 
     def length_at(i: Column) -> Column:
         expr = F.lit(0)
@@ -81,8 +82,10 @@ def scan(tk: Column, gaz: Gazetteer) -> Column:
             expr = F.when(_ngram(tk, i, n).isin(by_len[n]), F.lit(n)).otherwise(expr)
         return expr
 
+    # Few tokens begin a phrase; only these are put together with the ones after them.
     candidates = F.filter(
-        F.transform(tk, lambda t, i: F.struct(i.alias("s"), length_at(i).alias("l"))),
+        F.transform(tk, lambda t, i: F.struct(
+            i.alias("s"), F.when(t.isin(first_tokens), length_at(i)).otherwise(F.lit(0)).alias("l"))),
         lambda m: m["l"] > 0)
 
     def take(acc: Column, m: Column) -> Column:
