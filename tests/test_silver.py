@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from threadlens.operators import silver
+from threadlens.operators import features, silver
 from threadlens.schemas import BRONZE_COMMENTS, BRONZE_STORIES
 
 T = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -39,6 +39,19 @@ def test_comment_rules(spark):
     assert got == {1: "kept", 5: "live copy", 7: "same"}
 
 
+def test_comments_are_measured_without_moving_texts(spark):
+    rows = [comment(1, "one two two"), comment(1, "older text", offset=-1), comment(2, "gone", deleted=True),
+            comment(3, "older", offset=1), comment(3, "<p></p>", offset=2),
+            comment(4, "b text", offset=3), comment(4, "a longer text", offset=3),    # equally new
+            comment(5, "same", kids=[9]), comment(5, "same", kids=[9]), comment(None, "bad")]
+    bronze = spark.createDataFrame(rows, BRONZE_COMMENTS)
+    whole = features.quality_score(features.comment_features(silver.silver_comments(bronze, keep_raw=True)))
+    found = features.comment_measures(bronze)
+    assert _rows(found) == _rows(whole.select(*features.MEASURES)) and found.count() == 3
+    one = features.comment_measures(bronze.where("id = 1")).first()
+    assert (one["word_count"], one["points"]) == (3, 216)
+
+
 def test_dedup_first_lets_a_deletion_win(spark):
     rows = [comment(5, "live copy", offset=1), comment(5, None, deleted=True, offset=2)]
     out = silver.silver_comments(spark.createDataFrame(rows, BRONZE_COMMENTS), dedup_first=True)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.operators.silver import live_comments, silver_comments, valid_ids, with_clean_text
+from threadlens.sources.tables import stored_step
+
 
 def _non_empty_array(c: str):
     return F.coalesce(F.size(F.col(c)) > 0, F.lit(False))
@@ -25,8 +28,11 @@ def words(text_clean) -> F.Column:
     return F.split(text_clean, " ", -1)
 
 
-def comment_features(comments: DataFrame) -> DataFrame:
-    """Silver comments (built with raw columns) with word and character counts and flags."""
+def comment_features(comments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver comments (built with raw columns) with word and character counts and flags.
+
+    Columns named in ``keep`` stay too.
+    """
     return comments.select(
         "id", "author", "parent", "timestamp", F.col("text").alias("text_raw"), "text_clean",
         F.size(words(F.col("text_clean"))).alias("word_count"),
@@ -34,7 +40,7 @@ def comment_features(comments: DataFrame) -> DataFrame:
         (F.col("text_clean") != "").alias("has_text"),
         _non_empty_array("kids").alias("has_replies"),
         F.coalesce(F.col("deleted"), F.lit(False)).alias("is_deleted"),
-        F.coalesce(F.col("dead"), F.lit(False)).alias("is_dead"))
+        F.coalesce(F.col("dead"), F.lit(False)).alias("is_dead"), *keep)
 
 
 def quality_score(features: DataFrame, max_words: int = 100) -> DataFrame:
@@ -54,6 +60,31 @@ def quality_score(features: DataFrame, max_words: int = 100) -> DataFrame:
             .withColumn("quality_score", (F.col("points") / F.lit(1000)).cast("double")))
 
 
+MEASURES = ("id", "parent", "timestamp", "word_count", "quality_score", "points")
+
+
+def comment_measures(bronze: DataFrame) -> DataFrame:
+    """``MEASURES`` of every Silver comment, without its text.
+
+    Every copy is measured where it is read, so that texts are not shuffled to find the newest
+    one. Only where several copies are equally new but measure differently do their texts
+    decide, as in :func:`~threadlens.operators.silver.silver_comments`.
+    """
+    version = ("_kafka_offset", "_batch_id")
+    copies = with_clean_text(live_comments(valid_ids(bronze))).withColumnRenamed("by", "author")
+    measured = quality_score(comment_features(copies, version)).select(*MEASURES, "has_text", *version)
+    newest = Window.partitionBy("id").orderBy(*[F.desc(c) for c in version])
+    found = stored_step(
+        measured.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").select(*MEASURES, "has_text").distinct()
+        .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("id"))), "comment-measures")
+    settled = found.where("_copies = 1 and has_text").select(*MEASURES)
+    tied = found.where("_copies > 1").select("id").distinct()
+    if tied.isEmpty():
+        return settled
+    by_text = silver_comments(bronze.join(tied, "id", "left_semi"), keep_raw=True)
+    return settled.unionByName(quality_score(comment_features(by_text)).select(*MEASURES))
+
+
 def high_quality_comments(scored: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Comments whose quality score is strictly above ``threshold``."""
     return (scored.where(F.col("quality_score") > F.lit(threshold))
