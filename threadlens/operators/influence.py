@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.sources.tables import stored_step
@@ -51,10 +51,9 @@ def author_influence(graph: DataFrame, precision: float = 1e-4, steps: int = 4)
     while True:
         for _ in range(steps):
             state = _step(links, state)
-        seen = Observation()
-        state = stored_step(state.observe(seen, F.max(F.col("_moving") / F.col("_sum")).alias("added")),
-                            "author-influence")
-        if (seen.get["added"] or 0.0) < precision * (1 - DAMPING):
+        state = stored_step(state, "author-influence")
+        added = state.agg(F.max(F.col("_moving") / F.col("_sum"))).first()[0]
+        if (added or 0.0) < precision * (1 - DAMPING):
             break
     whole = state.agg(F.sum("_sum")).first()[0]
     return state.select("author", "replies_received", (F.col("_sum") / F.lit(whole)).alias("influence"))
