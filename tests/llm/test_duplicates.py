@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -125,6 +126,20 @@ def test_leaks_in_items_whose_sentences_open_with_names(spark):
     assert {(0, 0, False), (1, 0, True)} <= leaks(spark, docs, items)
 
 
+def test_long_batches_take_little_memory_at_once():
+    texts = [" ".join(f"word{(7 * row + at) % 1000}" for at in range(500)) for row in range(1500)]
+    table = decontamination.WordTable()
+    tracemalloc.start()
+    try:
+        found = sum(len(hashes) for _, _, values, kinds in decontamination.templates(texts, table)
+                    for hashes, *_ in decontamination.windows(values, kinds, 6, 4))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 1500 * 494
+    assert most < 60e6
+
+
 def test_leaks_of_items_with_few_plain_words(spark):
     # Made-up questions and copies of them.
     items = ["Mix 5 kg flour, 3 kg sugar, 2 l milk and 4 kg butter", "Who painted Mona Lisa in Paris in 1503?",

@@ -48,7 +48,8 @@ _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 # Words that a table holds before it is emptied, which bounds its memory.
 _TABLE_WORDS = 1 << 19
-_CHUNK_WORDS = 1 << 20
+# Words worked on at once; each takes some 200 bytes in the arrays of ``windows``.
+_CHUNK_WORDS = 1 << 17
 LEAST_PLAIN = 4
 
 
@@ -84,7 +85,7 @@ class WordTable(dict):
 
 
 def templates(texts: list[str | None], table: WordTable) -> Iterator[tuple[np.ndarray, ...]]:
-    """Owner, position, value and placeholder of every word, about a million words at a time."""
+    """Owner, position, value and placeholder of every word, some 130,000 words at a time."""
     owners, sizes, found = [], [], []
     for owner, text in enumerate(texts):
         text = text or ""
