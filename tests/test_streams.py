@@ -13,7 +13,7 @@ from threadlens.plans import queries, streams
 from threadlens.plans.lake import Lake
 from threadlens.schemas import COMMENT_ITEM, MESSAGE, SILVER_COMMENTS
 from threadlens.sources.streams import file_stream
-from threadlens.streaming import ingest, windows
+from threadlens.streaming import dedup, ingest, windows
 from threadlens.streaming.runner import run_to_end
 
 
@@ -74,6 +74,18 @@ def test_new_checkpoint_on_a_filled_table_is_refused(spark, sf001):
     raise AssertionError("a new checkpoint over a filled table must be refused")
 
 
+def test_large_micro_batches_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 50)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(4000).selectExpr("id % 3000 AS id", "timestamp_seconds(id) AS at")
+    rows.write.parquet(out + "/rows")
+    run_to_end(dedup.first_copy_sink(file_stream(spark, out + "/rows", rows.schema), "id", lambda: [F.col("at")],
+                                     "at", out + "/first", out + "/checkpoint", once=True))
+    first = spark.read.parquet(out + "/first")
+    assert first.count() == 3000 and first.where("unix_timestamp(at) = id").count() == 3000
+    assert first.select(F.input_file_name()).distinct().count() == 80
+
+
 def test_item_dedup_keeps_first_copy(spark, sf001):
     lake = Lake.open(spark, sf001)
     got = {r["id"]: (r["partition"], r["offset"]) for r in queries.stream_dedup_items(spark, sf001).collect()}

@@ -13,7 +13,8 @@ Everything stays inside the JVM; no Python runs per key or per row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,20 @@ from threadlens.sources.tables import read_or_empty
 from threadlens.streaming.runner import start
 
 EPOCH = "_epoch"
+# Rows of a micro-batch for one task, so that a large micro-batch takes more tasks, not larger ones.
+ROWS_PER_TASK = 100_000
+
+
+@contextmanager
+def _spread(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Have shuffles planned inside deal ``rows`` rows to enough tasks."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(int(usual), -(-rows // ROWS_PER_TASK))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def _horizon_seconds(horizon: str) -> int:
@@ -99,10 +114,11 @@ def first_copy_sink(stream: DataFrame, key: str, order: Callable[[], list], even
     seen = SeenKeys(stream.sparkSession, f"{checkpoint}/seen", key, stream.schema[key].dataType, horizon, merge_every)
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        latest = batch.agg(F.max(event_time)).first()[0]
+        latest, rows_read = batch.agg(F.max(event_time), F.count(F.lit(1))).first()
         # Also for a batch without rows, as its turn may be to merge the keys.
         known = seen.before(epoch, latest)
-        fresh = dedup_by_id(batch, order=order(), key=key).join(known, key, "left_anti").persist()
+        with _spread(batch.sparkSession, rows_read):
+            fresh = dedup_by_id(batch, order=order(), key=key).join(known, key, "left_anti").persist()
         try:
             seen.add(fresh.select(key, F.col(event_time).alias("_seen_at")), epoch)
             rows = finish(fresh) if finish else fresh
