@@ -26,5 +26,13 @@ def test_ties_rank_by_id_and_only_the_best_are_kept(spark):
     assert [r[1:3] for r in _search(spark, rows, [("Rust", "rust")], k=2)] == [(1, 3), (2, 7)]
 
 
+def test_more_keywords_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(index, "KEYWORDS_PER_TASK", 100)
+    keywords = spark.range(2000).selectExpr("id div 10 AS id", "concat('word', id % 7) AS keyword")
+    postings = index.comment_postings(keywords)
+    assert postings.rdd.getNumPartitions() == 20
+    assert postings.agg({"uses": "sum"}).first()[0] == 2000
+
+
 def test_empty_index(spark):
     assert _search(spark, [], [("Rust", "rust")]) == []

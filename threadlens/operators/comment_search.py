@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Keywords that one task counts at once, which bounds its memory.
+KEYWORDS_PER_TASK = 500_000
+
+
 def comment_postings(keywords: DataFrame) -> DataFrame:
     """``keyword, id, uses, length`` from one row per keyword of each comment (``id, keyword``)."""
     whole = Window.partitionBy("id")
+    tasks = max(1, -(-keywords.count() // KEYWORDS_PER_TASK))
     # Dealt by comment, both the uses of a keyword and the comment's length need no other shuffle.
-    return (keywords.repartition("id").groupBy("id", "keyword").agg(F.count(F.lit(1)).alias("uses"))
+    return (keywords.repartition(tasks, "id").groupBy("id", "keyword").agg(F.count(F.lit(1)).alias("uses"))
             .select("keyword", "id", "uses", F.sum("uses").over(whole).alias("length")))
 
 
