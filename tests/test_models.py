@@ -36,6 +36,18 @@ def test_word_vectors_shape_determinism_and_quality(spark, sf001):
     assert adjacent > rand
 
 
+def test_words_are_extracted_once_for_word_vectors(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def words(text: str) -> list[str]:
+        seen.add(1)
+        return text.split()
+    texts = spark.createDataFrame([("boat sea wind",)] * 20, "text string")
+    vectors = models.learn_word_vectors(texts.select(F.udf(words, "array<string>")("text").alias("keywords")), size=4)
+    assert {r["word"] for r in vectors.collect()} == {"boat", "sea", "wind"}
+    assert seen.value == 20
+
+
 def test_comment_embeddings_have_fixed_length(spark, sf001):
     out = queries.embed_comments(spark, sf001)
     sizes = {r["features"].size for r in out.collect()}

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import tokens
 from threadlens.operators.sentiment import lexicon_label
 from threadlens.operators.text import keyword_array
+from threadlens.sources.tables import stored_step
 
 
 # -- word vectors -----------------------------------------------------------------
@@ -34,7 +35,11 @@ def learn_word_vectors(sequences: DataFrame, column: str = "keywords", size: int
     default one task per ``sequences_per_partition`` sequences. With one task the
     same seed gives bit-identical vectors; with several, the merge order of the
     partial updates varies, so reruns agree only up to float rounding.
+
+    The sequences are stored before training, which reads them several times, so that
+    words are extracted from each text only once.
     """
+    sequences = stored_step(sequences.select(column), "word-sequences")
     if partitions is None:
         n = sequences.count()
         partitions = max(1, -(-n // sequences_per_partition))
