@@ -83,3 +83,14 @@ def test_token_vectors(spark):
     tokens = spark.createDataFrame([(1, 0, 0, "Boat"), (1, 0, 1, "xyz")], "id long, sentence_pos int, token_pos int, token string")
     vectors = spark.createDataFrame([("boat", [1.0, 2.0])], "word string, vector array<float>")
     assert [r["vector"] for r in text.embed_tokens(tokens, vectors).orderBy("token_pos").collect()] == [[1.0, 2.0], [0.0, 0.0]]
+
+
+def test_rows_with_equal_token_vectors_lie_together(spark):
+    words = ["boat", "sea", "Boat", "wind", "sea", "boat", "Sea", "wind"]
+    tokens = spark.createDataFrame([(i, 0, 0, w) for i, w in enumerate(words)],
+                                   "id long, sentence_pos int, token_pos int, token string").coalesce(1)
+    vectors = spark.createDataFrame([("boat", [1.0]), ("sea", [2.0])], "word string, vector array<float>")
+    rows = text.embed_tokens(text.by_word(tokens), vectors).collect()
+    assert sorted((r["id"], r["token"]) for r in rows) == list(enumerate(words))
+    found = [r["vector"][0] for r in rows]
+    assert sum(a != b for a, b in zip(found, found[1:])) == 2
