@@ -140,6 +140,20 @@ def test_long_batches_take_little_memory_at_once():
     assert most < 60e6
 
 
+def test_many_different_words_take_little_memory():
+    tracemalloc.start()
+    try:
+        table = decontamination.WordTable()
+        for start in range(0, 520_000, 130_000):
+            text = " ".join(f"word{at}" for at in range(start, start + 130_000))
+            assert sum(len(values) for _, _, values, _ in decontamination.templates([text], table)) == 130_000
+        del text
+        left = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert left < 35e6
+
+
 def test_leaks_of_items_with_few_plain_words(spark):
     # Made-up questions and copies of them.
     items = ["Mix 5 kg flour, 3 kg sugar, 2 l milk and 4 kg butter", "Who painted Mona Lisa in Paris in 1503?",

@@ -144,3 +144,16 @@ def test_pipeline_tells_rows_with_equal_ids_apart(spark):
     mixed = corpus_pipeline.mixed_sources(spark, clean, source).collect()
     assert {(r["doc_id"], r["text"], r["size"]) for r in mixed} == {
         (k, text, len(text.split())) for k, text in [(1, river), (None, bread), (7, river)]}
+
+
+def test_stages_hand_long_texts_to_python_in_small_batches(spark):
+    docs = spark.range(60, numPartitions=1).selectExpr("id doc_id", "repeat('word ', 40000) text", "'a' source", "'en' lang")
+    usual = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    try:
+        for size, most in (("64m", 25), ("1m", 7)):
+            spark.conf.set(corpus_pipeline.BATCH_SETTING, size)
+            corpus_pipeline.known_language(spark, docs.limit(0), "")
+            rows = docs.mapInPandas(lambda batches: (b[["doc_id"]].assign(doc_id=len(b))[:1] for b in batches), "doc_id long")
+            assert max(r["doc_id"] for r in rows.collect()) <= most
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_SETTING, usual)

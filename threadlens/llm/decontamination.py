@@ -19,6 +19,7 @@ ignored.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,27 +48,29 @@ _UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 # Words that a table holds before it is emptied, which bounds its memory.
-_TABLE_WORDS = 1 << 19
+_TABLE_WORDS = 1 << 18
 # Words worked on at once; each takes some 200 bytes in the arrays of ``windows``.
 _CHUNK_WORDS = 1 << 17
 LEAST_PLAIN = 4
 
 
 class WordTable(dict):
-    """Number of each word's row in ``rows``.
+    """Number of each word's place in ``values`` and ``marks``.
 
-    A row holds the word's value, its placeholder at the start of a sentence, its
-    placeholder elsewhere, and whether it ends a sentence.
+    ``values`` holds the word's value, and ``marks`` its placeholder at the start of a sentence,
+    its placeholder elsewhere and whether it ends a sentence, in a byte.
     """
 
     def __init__(self) -> None:
         super().__init__()
-        self.rows = np.zeros((_TABLE_WORDS, 4), np.int64)
+        self.values, self.marks = array("q"), bytearray()
+
+    def clear(self) -> None:
+        super().clear()
+        self.values, self.marks = array("q"), bytearray()
 
     def __missing__(self, raw: str) -> int:
         number = len(self)
-        if number == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
         core, first, later, ends = raw, PLAIN, PLAIN, 0
         if not (raw.isalpha() and raw.islower()):
             ends = int(bool(_SENTENCE_END.search(raw)))
@@ -79,7 +82,8 @@ class WordTable(dict):
             core = core.lower()
         if core in UNITS:
             first = later = UNIT
-        self.rows[number] = xxhash.xxh64_intdigest(core.encode("utf-8", "replace")) >> 1, first, later, ends
+        self.values.append(xxhash.xxh64_intdigest(core.encode("utf-8", "replace")) >> 1)
+        self.marks.append(first | later << 3 | ends << 6)
         self[raw] = number
         return number
 
@@ -95,12 +99,14 @@ def templates(texts: list[str | None], table: WordTable) -> Iterator[tuple[np.nd
         found += map(table.__getitem__, words)
         if len(found) < _CHUNK_WORDS and owner < len(texts) - 1:
             continue
-        rows, size = table.rows[np.array(found, np.int64)], np.array(sizes)
+        places, size = np.array(found, np.int64), np.array(sizes)
+        word_values = np.frombuffer(table.values, np.int64)[places]
+        marks = np.frombuffer(table.marks, np.uint8)[places].astype(np.int64)
         start = np.cumsum(size) - size
-        opens = np.append(True, rows[:-1, 3] == 1)[:len(rows)]
+        opens = np.append(True, marks[:-1] >> 6 == 1)[:len(marks)]
         opens[start[size > 0]] = True
-        yield (np.repeat(owners, size), np.arange(len(rows)) - np.repeat(start, size), rows[:, 0],
-               np.where(opens, rows[:, 1], rows[:, 2]))
+        yield (np.repeat(owners, size), np.arange(len(marks)) - np.repeat(start, size), word_values,
+               np.where(opens, marks & 7, marks >> 3 & 7))
         owners, sizes, found = [], [], []
         if len(table) > _TABLE_WORDS:
             table.clear()
